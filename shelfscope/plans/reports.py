@@ -37,14 +37,12 @@ def _qualifying_pairs(pairs: DataFrame, keys: list[str], n: int) -> DataFrame:
     ordering at most ``n`` distinct pairs can rank within ``n``, so the result
     has at most ``2n`` rows per key.
     """
-    ahead = Window.rowsBetween(Window.unboundedPreceding, -1)
     pos = Window.partitionBy(*keys).orderBy(F.col("helpful").desc_nulls_first(),
                                             F.col("rating").desc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)
     neg = Window.partitionBy(*keys).orderBy(F.col("helpful").desc_nulls_first(),
                                             F.col("rating").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
-    del ahead
     ranked = pairs.select(
         *keys, "helpful", "rating",
         (F.coalesce(F.sum("n").over(pos), F.lit(0)) + 1).alias("rank_pos"),
