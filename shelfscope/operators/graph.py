@@ -78,8 +78,9 @@ def category_ancestors(category_hierarchy: DataFrame, max_depth: int | None = No
     reached = level
     depth = 1
     while max_depth is None or depth < max_depth:
-        nxt = (level.join(edges, level["id_ancestor"] == edges["node"])
-               .select(level["id_category"], edges["parent"].alias("id_ancestor"))
+        step = edges.select(F.col("node").alias("id_ancestor"), F.col("parent").alias("_next"))
+        nxt = (level.select("id_category", "id_ancestor").join(step, "id_ancestor")
+               .select("id_category", F.col("_next").alias("id_ancestor"))
                .distinct()
                .join(reached, ["id_category", "id_ancestor"], "left_anti")
                .withColumn("distance", F.lit(depth + 1)))

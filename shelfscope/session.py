@@ -35,12 +35,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Lineage cuts and intermediate tables go here, never to a machine-local
     folder, so that a lost executor can be replaced without losing them.
+    The setting is read from the session and only filled in when unset.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        # Unset (as in a bare local session): use a folder below the warehouse,
+        # which a cluster keeps on shared storage, and record it in the session.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = warehouse.rstrip("/") + "/_shelfscope_work"
+        spark.conf.set("spark.checkpoint.dir", path)
     return path
 
 
