@@ -32,11 +32,12 @@ def _store(spark: SparkSession, folder: str):
 
 
 def most_reviewed_product(spark: SparkSession, folder: str):
-    """(id, asin, title) of the stored product with the most reviews; ties by id, then asin."""
+    """(id, asin, title) of the stored product row with the most reviews; ties by id, asin, title."""
     s = _store(spark, folder)
     counts = s.review.groupBy("id_product").agg(F.count(F.lit(1)).alias("n"))
     row = (counts.join(s.product.select(F.col("id").alias("id_product"), "asin", "title"), "id_product")
-           .orderBy(F.col("n").desc(), "id_product", F.col("asin").asc_nulls_last())
+           .orderBy(F.col("n").desc(), "id_product", F.col("asin").asc_nulls_last(),
+                    F.col("title").asc_nulls_last())
            .select("id_product", "asin", "title").first())
     return row
 

@@ -112,3 +112,30 @@ def category_depth(category: DataFrame, category_hierarchy: DataFrame) -> DataFr
             .select("id_category",
                     F.coalesce(F.col("parents"), F.lit(0)).cast("long").alias("parents"),
                     F.when(F.col("is_root"), F.lit(0)).otherwise(F.col("up")).cast("int").alias("depth")))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+SIMILAR_IN_DEGREE_SQL = """
+SELECT s.asin_similar, count(DISTINCT s.id_product) AS sources, count(*) AS links,
+       bool_or(EXISTS (SELECT 1 FROM product p WHERE p.asin = s.asin_similar)) AS resolved
+FROM product_similar s GROUP BY s.asin_similar
+"""
+
+_LINKS_SQL = """
+SELECT DISTINCT s.id_product AS src, p.id AS dst
+FROM product_similar s JOIN product p ON p.asin = s.asin_similar
+"""
+
+RECIPROCAL_SIMILAR_PAIRS_SQL = f"""
+WITH l AS ({_LINKS_SQL})
+SELECT a.src AS id_a, a.dst AS id_b FROM l a JOIN l b ON a.src = b.dst AND a.dst = b.src
+WHERE a.src < a.dst
+"""
+
+TWO_HOP_SIMILAR_SQL = f"""
+WITH l AS ({_LINKS_SQL})
+SELECT a.src AS id_product, b.dst AS id_two_hop, count(DISTINCT a.dst) AS paths
+FROM l a JOIN l b ON b.src = a.dst
+WHERE b.dst <> a.src AND NOT EXISTS (SELECT 1 FROM l d WHERE d.src = a.src AND d.dst = b.dst)
+GROUP BY a.src, b.dst
+"""

@@ -78,3 +78,21 @@ def load_keyed_csv(spark: SparkSession, path: str, schema: T.StructType, key: st
           .option("escape", '"').csv(path))
     write_keyed(df, table_path, key, bloom_columns)
     return spark.read.parquet(table_path)
+
+
+# Reference SQL (DuckDB dialect); parameters are chosen as the ready-made jobs choose them.
+_MOST_REVIEWED_SQL = """
+SELECT r.id_product, p.asin, p.title
+FROM (SELECT id_product, count(*) AS n FROM review GROUP BY id_product) r
+JOIN product p ON p.id = r.id_product
+ORDER BY r.n DESC, r.id_product, p.asin NULLS LAST, p.title NULLS LAST
+LIMIT 1
+"""
+
+REVIEWS_OF_PRODUCT_SQL = f"SELECT * FROM review WHERE id_product = (SELECT id_product FROM ({_MOST_REVIEWED_SQL}))"
+REVIEWS_IN_DATE_RANGE_SQL = "SELECT * FROM review WHERE data BETWEEN DATE '2003-01-01' AND DATE '2003-12-31'"
+PRODUCTS_IN_RANK_RANGE_SQL = "SELECT * FROM product WHERE salesrank BETWEEN 1 AND 1000"
+LOOKUP_BY_ID_SQL = f"SELECT * FROM product WHERE id = (SELECT id_product FROM ({_MOST_REVIEWED_SQL}))"
+LOOKUP_BY_IDS_SQL = "SELECT * FROM product WHERE id IN (SELECT id_product FROM review)"
+LOOKUP_BY_TITLE_SQL = f"SELECT * FROM product WHERE title = (SELECT coalesce(title, '') FROM ({_MOST_REVIEWED_SQL}))"
+LOOKUP_BY_ASIN_SQL = f"SELECT * FROM product WHERE asin = (SELECT asin FROM ({_MOST_REVIEWED_SQL}))"

@@ -226,3 +226,121 @@ def seven_reports(store, asin: str) -> dict[str, DataFrame]:
                                       store.category),
         "Q7": top_reviewers(store.product, store.review),
     }
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# The per-product reports take the most reviewed product, as the ready-made jobs do.
+MOST_REVIEWED_PRODUCT_SQL = """
+SELECT r.id_product, p.asin, p.title
+FROM (SELECT id_product, count(*) AS n FROM review GROUP BY id_product) r
+JOIN product p ON p.id = r.id_product
+ORDER BY r.n DESC, r.id_product, p.asin NULLS LAST, p.title NULLS LAST
+LIMIT 1
+"""
+
+MOST_HELPFUL_REVIEWS_SQL = f"""
+WITH pick AS ({MOST_REVIEWED_PRODUCT_SQL}),
+rows AS (SELECT r.* FROM review r JOIN product p ON p.id = r.id_product
+         WHERE p.asin = (SELECT asin FROM pick)),
+ranked AS (SELECT *,
+             rank() OVER (ORDER BY helpful DESC NULLS FIRST, rating DESC NULLS FIRST) AS rank_pos,
+             rank() OVER (ORDER BY helpful DESC NULLS FIRST, rating ASC NULLS LAST) AS rank_neg
+           FROM rows)
+SELECT id_custumer, rating, votes, helpful, data FROM ranked
+WHERE rank_pos <= 5 OR rank_neg <= 5
+ORDER BY helpful DESC NULLS FIRST, rating DESC NULLS FIRST
+"""
+
+MOST_HELPFUL_REVIEWS_ALL_SQL = """
+WITH rows AS (SELECT * FROM review WHERE id_product IN (SELECT id FROM product)),
+ranked AS (SELECT *,
+             rank() OVER (PARTITION BY id_product ORDER BY helpful DESC NULLS FIRST, rating DESC NULLS FIRST) AS rp,
+             rank() OVER (PARTITION BY id_product ORDER BY helpful DESC NULLS FIRST, rating ASC NULLS LAST) AS rn
+           FROM rows)
+SELECT id_product, id_custumer, rating, votes, helpful, data FROM ranked WHERE rp <= 5 OR rn <= 5
+"""
+
+WORST_RANKED_LINKED_PRODUCT_SQL = """
+SELECT asin FROM product
+WHERE salesrank IS NOT NULL AND asin IS NOT NULL AND id IN (SELECT id_product FROM product_similar)
+ORDER BY salesrank DESC, asin
+LIMIT 1
+"""
+
+BETTER_SELLING_SIMILAR_SQL = f"""
+SELECT ps.asin_similar, p2.title, p2.salesrank
+FROM product p1
+JOIN product_similar ps ON ps.id_product = p1.id
+JOIN product p2 ON p2.asin = ps.asin_similar
+WHERE p1.asin = ({WORST_RANKED_LINKED_PRODUCT_SQL}) AND p2.salesrank < p1.salesrank
+ORDER BY p2.salesrank
+"""
+
+BETTER_SELLING_SIMILAR_ALL_SQL = """
+SELECT p1.id AS id_product, ps.asin_similar, p2.title, p2.salesrank
+FROM product p1
+JOIN product_similar ps ON ps.id_product = p1.id
+JOIN product p2 ON p2.asin = ps.asin_similar
+WHERE p2.salesrank < p1.salesrank
+"""
+
+DAILY_RATING_SQL = f"""
+SELECT r.data, avg(r.rating)::DOUBLE AS media_diaria
+FROM review r JOIN product p ON p.id = r.id_product
+WHERE p.asin = (SELECT asin FROM ({MOST_REVIEWED_PRODUCT_SQL}))
+GROUP BY r.data ORDER BY r.data
+"""
+
+DAILY_RATING_ALL_SQL = """
+SELECT id_product, data, avg(rating)::DOUBLE AS media_diaria, count(*) AS reviews
+FROM review WHERE id_product IN (SELECT id FROM product)
+GROUP BY id_product, data
+"""
+
+TOP_SELLERS_BY_GROUP_SQL = """
+SELECT grupo, asin, title, salesrank FROM (
+  SELECT grupo, asin, title, salesrank,
+         row_number() OVER (PARTITION BY grupo ORDER BY salesrank, asin NULLS LAST, title NULLS LAST) AS pos
+  FROM product WHERE salesrank IS NOT NULL) t
+WHERE pos <= 10
+ORDER BY grupo NULLS LAST, pos
+"""
+
+MOST_HELPFUL_PRODUCTS_SQL = """
+SELECT asin, title, media_util FROM (
+  SELECT p.asin, p.title,
+         avg(CASE WHEN r.votes <> 0 THEN r.helpful::DOUBLE / r.votes END) AS media_util
+  FROM review r JOIN product p ON p.id = r.id_product
+  GROUP BY p.asin, p.title) t
+ORDER BY round(media_util, 6) DESC NULLS LAST, asin NULLS LAST, title NULLS LAST
+LIMIT 10
+"""
+
+MOST_HELPFUL_CATEGORIES_SQL = """
+SELECT nome, media_util FROM (
+  SELECT c.nome, avg(CASE WHEN r.votes <> 0 THEN r.helpful::DOUBLE / r.votes END) AS media_util
+  FROM review r
+  JOIN product p ON p.id = r.id_product
+  JOIN category_product cp ON cp.id_product = p.id
+  JOIN category c ON c.id = cp.id_category
+  GROUP BY c.nome) t
+ORDER BY round(media_util, 6) DESC NULLS LAST, nome NULLS LAST
+LIMIT 5
+"""
+
+REVIEWER_GROUP_COUNTS_SQL = """
+SELECT r.id_custumer, p.grupo, count(*) AS total_comentarios
+FROM review r JOIN product p ON p.id = r.id_product
+GROUP BY r.id_custumer, p.grupo
+"""
+
+TOP_REVIEWERS_SQL = f"""
+SELECT * FROM ({REVIEWER_GROUP_COUNTS_SQL}) t
+ORDER BY total_comentarios DESC, id_custumer NULLS LAST, grupo NULLS LAST
+LIMIT 10
+"""
+
+TOTAL_AVG_REVIEWS_SQL = """
+SELECT id_product, avg(rating)::DOUBLE AS avg_rating, count(*) AS total_reviews
+FROM review GROUP BY id_product
+"""

@@ -212,3 +212,111 @@ def approx_salesrank_quantiles_by_group(product: DataFrame, accuracy: int = 1000
             .select("grupo", "ranked", F.col("q")[0].cast("int").alias("p50"),
                     F.col("q")[1].cast("int").alias("p90")))
 
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+_RATIO = "CASE WHEN votes <> 0 THEN helpful::DOUBLE / votes END"
+
+PRODUCT_REVIEW_SUMMARY_SQL = f"""
+SELECT id_product, count(*) AS reviews, count(rating) AS rated, avg(rating)::DOUBLE AS avg_rating,
+       avg({_RATIO}) AS media_util, count(DISTINCT id_custumer) AS customers,
+       min(data) AS first_day, max(data) AS last_day
+FROM review GROUP BY id_product
+"""
+
+GROUP_REVIEW_SUMMARY_SQL = f"""
+SELECT p.grupo, count(*) AS reviews, avg(r.rating)::DOUBLE AS avg_rating,
+       avg(CASE WHEN r.votes <> 0 THEN r.helpful::DOUBLE / r.votes END) AS media_util,
+       count(DISTINCT r.id_custumer) AS customers, count(DISTINCT r.id_product) AS products
+FROM review r JOIN product p ON p.id = r.id_product
+GROUP BY p.grupo
+"""
+
+CATEGORY_REVIEW_SUMMARY_SQL = """
+SELECT cp.id_category, count(*) AS reviews, count(DISTINCT r.id_product) AS products,
+       avg(r.rating)::DOUBLE AS avg_rating,
+       avg(CASE WHEN r.votes <> 0 THEN r.helpful::DOUBLE / r.votes END) AS media_util
+FROM review r JOIN category_product cp ON cp.id_product = r.id_product
+GROUP BY cp.id_category
+"""
+
+REVIEWER_ACTIVITY_SQL = """
+SELECT id_custumer, count(*) AS reviews, count(DISTINCT id_product) AS products,
+       avg(rating)::DOUBLE AS avg_rating, min(data) AS first_day, max(data) AS last_day
+FROM review GROUP BY id_custumer
+"""
+
+REPEAT_REVIEWERS_SQL = """
+SELECT id_custumer, id_product, count(*) AS reviews, count(DISTINCT data) AS days,
+       min(data) AS first_day, max(data) AS last_day
+FROM review WHERE id_custumer IS NOT NULL
+GROUP BY id_custumer, id_product HAVING count(*) >= 2
+"""
+
+DAILY_RATING_BY_GROUP_SQL = """
+SELECT p.grupo, r.data, avg(r.rating)::DOUBLE AS media_diaria, count(*) AS reviews
+FROM review r JOIN product p ON p.id = r.id_product
+GROUP BY p.grupo, r.data
+"""
+
+MONTHLY_REVIEW_COUNTS_SQL = """
+SELECT p.grupo, date_trunc('month', r.data)::DATE AS month, count(*) AS reviews,
+       count(DISTINCT r.id_custumer) AS customers, avg(r.rating)::DOUBLE AS avg_rating
+FROM review r JOIN product p ON p.id = r.id_product
+GROUP BY p.grupo, date_trunc('month', r.data)::DATE
+"""
+
+RATING_DISTRIBUTION_BY_PRODUCT_SQL = """
+SELECT id_product,
+       count(*) FILTER (WHERE rating = 1) AS stars_1, count(*) FILTER (WHERE rating = 2) AS stars_2,
+       count(*) FILTER (WHERE rating = 3) AS stars_3, count(*) FILTER (WHERE rating = 4) AS stars_4,
+       count(*) FILTER (WHERE rating = 5) AS stars_5,
+       count(*) FILTER (WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5) AS other
+FROM review GROUP BY id_product
+"""
+
+TOP_REVIEWED_PRODUCTS_BY_GROUP_SQL = """
+WITH counts AS (SELECT id_product, count(*) AS reviews FROM review GROUP BY id_product),
+ranked AS (
+  SELECT p.grupo, p.asin, p.title, c.reviews,
+         row_number() OVER (PARTITION BY p.grupo ORDER BY c.reviews DESC, p.asin NULLS LAST,
+                            p.title NULLS LAST) AS pos
+  FROM product p JOIN counts c ON c.id_product = p.id)
+SELECT grupo, asin, title, reviews FROM ranked WHERE pos <= 10 ORDER BY grupo NULLS LAST, pos
+"""
+
+HELPFULNESS_BY_RATING_SQL = f"""
+SELECT rating, count(*) AS reviews, count(*) FILTER (WHERE votes > 0) AS voted,
+       avg({_RATIO}) AS media_util,
+       CASE WHEN sum(votes) FILTER (WHERE votes > 0 AND helpful IS NOT NULL) > 0
+            THEN sum(helpful) FILTER (WHERE votes > 0 AND helpful IS NOT NULL)::DOUBLE
+                 / sum(votes) FILTER (WHERE votes > 0 AND helpful IS NOT NULL) END AS helpful_share
+FROM review GROUP BY rating
+"""
+
+SALESRANK_STATS_BY_GROUP_SQL = """
+SELECT grupo, count(*) AS products, count(*) FILTER (WHERE active) AS active_rows,
+       count(salesrank) AS ranked, min(salesrank) AS best, max(salesrank) AS worst,
+       avg(salesrank)::DOUBLE AS avg_rank
+FROM product GROUP BY grupo
+"""
+
+PRODUCTS_WITHOUT_REVIEWS_SQL = """
+SELECT id, asin, title, grupo, active FROM product p
+WHERE NOT EXISTS (SELECT 1 FROM review r WHERE r.id_product = p.id)
+"""
+
+CATEGORY_PRODUCT_COUNTS_SQL = """
+SELECT id_category, count(DISTINCT id_product) AS products, count(*) AS links
+FROM category_product GROUP BY id_category
+"""
+
+CATEGORY_NAME_COLLISIONS_SQL = """
+SELECT nome, count(DISTINCT id) AS ids FROM category WHERE nome IS NOT NULL
+GROUP BY nome HAVING count(DISTINCT id) >= 2
+"""
+
+DUPLICATE_REVIEWS_SQL = """
+SELECT min(id) AS first_id, id_product, data, id_custumer, rating, votes, helpful, count(*) AS copies
+FROM review GROUP BY id_product, data, id_custumer, rating, votes, helpful HAVING count(*) >= 2
+"""
