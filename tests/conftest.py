@@ -13,7 +13,7 @@ def spark():
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s = (SparkSession.builder.master("local[*]")
          .config("spark.sql.shuffle.partitions", "8")
-         .config("spark.ui.enabled", "false")
+         .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.checkpoint.dir", os.path.join(work, "shared"))
          .getOrCreate())
