@@ -49,12 +49,16 @@ def decode_lines(meta_dump: DataFrame) -> DataFrame:
             .select("file", "line_no", text.alias("text")))
 
 
+# White space as the format means it: blank, tab, line feed, vertical tab, form feed, carriage return.
+WHITE = " \t\n\x0b\f\r"
+
+
 def _strip_leading(c) -> F.Column:
-    return F.regexp_replace(c, r"^\s+", "")
+    return F.ltrim(c, F.lit(WHITE))
 
 
 def _strip(c) -> F.Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE))
 
 
 def classify(lines: DataFrame) -> DataFrame:
@@ -83,10 +87,18 @@ def classify(lines: DataFrame) -> DataFrame:
                         .when(F.col("ctrl_kind") == "R", downloaded)))
 
 
-def _live_controls(lines: DataFrame, spans: DataFrame, block_size: int) -> DataFrame:
+def _maybe_marks(decoded: DataFrame) -> DataFrame:
+    """Lines that can be record starts or control fields, found with cheap substring tests
+    before the full classification runs on them."""
+    text = F.col("text")
+    return decoded.where(text.startswith("Id:") | text.contains("categories") | text.contains("reviews"))
+
+
+def _live_controls(decoded: DataFrame, spans: DataFrame, block_size: int) -> DataFrame:
     """Live control lines as events: (file, block, line_no, ev)."""
-    marks = lines.where(F.col("is_id") | F.col("ctrl_kind").isNotNull()).select(
-        "file", BLOCK, "line_no", "is_id", "rec_id", "ctrl_kind", "ctrl_count")
+    marks = (with_block(classify(_maybe_marks(decoded)), "line_no", block_size)
+             .where(F.col("is_id") | F.col("ctrl_kind").isNotNull())
+             .select("file", BLOCK, "line_no", "is_id", "rec_id", "ctrl_kind", "ctrl_count"))
     starts = marks.where("is_id").select(
         "file", BLOCK, "line_no", F.struct(F.col("line_no").alias("record_line"), "rec_id").alias("rec"))
     ctrls = fill_forward(marks.where(F.col("ctrl_kind").isNotNull() & ~F.col("is_id")), starts,
@@ -129,13 +141,14 @@ class Dump:
 
 def parse_dump(meta_dump: DataFrame, block_size: int = DEFAULT_BLOCK_LINES) -> Dump:
     """Tag every dump line with its record and its role (field, path or review line)."""
-    lines = with_block(classify(decode_lines(meta_dump)), "line_no", block_size)
+    decoded = decode_lines(meta_dump)
+    lines = with_block(classify(decoded), "line_no", block_size)
     spans = spans_of(with_block(meta_dump.select("file", "line_no"), "line_no", block_size), ["file"])
-    starts = lines.where("is_id").select(
+    starts = with_block(classify(decoded.where(F.col("text").startswith("Id:"))), "line_no", block_size).select(
         "file", BLOCK, "line_no",
         F.struct(F.col("line_no").alias("pos"), F.col("line_no").alias("record_line"), F.col("rec_id"),
                  F.lit(None).cast("string").alias("kind"), F.col("line_no").alias("end")).alias("ev"))
-    events = starts.unionByName(_live_controls(lines, spans, block_size))
+    events = starts.unionByName(_live_controls(decoded, spans, block_size))
     tagged = fill_forward(lines, events, ["file"], "line_no", "ev", "ev", block_size, spans)
     in_block = (F.col("line_no") > F.col("ev.pos")) & (F.col("line_no") <= F.col("ev.end"))
     role = F.when(F.col("ev.kind").isNotNull() & in_block, F.col("ev.kind")).otherwise(
