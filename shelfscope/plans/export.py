@@ -65,7 +65,7 @@ def csv_records(spark: SparkSession, file_path: str) -> DataFrame:
     A record ends at a line feed outside quotes: an even number of quote
     characters lies between it and the end of the file.
     """
-    text = spark.read.option("wholetext", "true").text(file_path)
+    text = spark.read.text(file_path, wholetext=True)
     records = F.split(F.regexp_replace("value", r"\n$", ""), r'\n(?=(?:[^"]*"[^"]*")*[^"]*$)')
     return (text.select(F.posexplode(records).alias("pos", "line"))
             .select((F.col("pos") + 1).cast("long").alias("line_no"), "line"))
