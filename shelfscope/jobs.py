@@ -189,6 +189,11 @@ def approx_salesrank_quantiles_by_group(spark, folder):
     return summaries.approx_salesrank_quantiles_by_group(_store(spark, folder).product)
 
 
+def category_best_sellers(spark, folder):
+    s = _store(spark, folder)
+    return summaries.category_best_sellers(s.product, s.category_product)
+
+
 # Graphs ----------------------------------------------------------------------
 
 def similar_in_degree(spark, folder):
@@ -297,6 +302,11 @@ def read_dump(spark, folder):
     return D.read_dump(d)
 
 
+def dump_file_summary(spark, folder):
+    md, d, recs = _parsed(spark, folder)
+    return D.dump_file_summary(md, d, recs)
+
+
 def quarantine_unterminated_records(spark, folder):
     _, _, recs = _parsed(spark, folder)
     return D.quarantine_unterminated_records(recs)

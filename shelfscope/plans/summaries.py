@@ -214,6 +214,25 @@ def approx_salesrank_quantiles_by_group(product: DataFrame, accuracy: int = 1000
 
 
 
+
+def category_best_sellers(product: DataFrame, category_product: DataFrame, n: int = 10) -> DataFrame:
+    """The n best-ranked product rows linked to each category (ancestors included).
+
+    Links are de-duplicated per (product, category) first.  Root categories
+    link to most products; the per-category top-n is planned with a group
+    limit, so every partition keeps at most n rows per category before the
+    shuffle and no category moves whole.
+    """
+    links = category_product.select("id_product", "id_category").distinct()
+    ranked_products = product.where(F.col("salesrank").isNotNull()).select(
+        F.col("id").alias("id_product"), "asin", "title", "salesrank")
+    rows = links.join(ranked_products, "id_product")
+    w = Window.partitionBy("id_category").orderBy(
+        "salesrank", F.col("asin").asc_nulls_last(), F.col("title").asc_nulls_last(), "id_product")
+    return (rows.select("id_category", "id_product", "asin", "title", "salesrank",
+                        F.row_number().over(w).alias("position"))
+            .where(F.col("position") <= n))
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 _RATIO = "CASE WHEN votes <> 0 THEN helpful::DOUBLE / votes END"
 
@@ -320,3 +339,14 @@ DUPLICATE_REVIEWS_SQL = """
 SELECT min(id) AS first_id, id_product, data, id_custumer, rating, votes, helpful, count(*) AS copies
 FROM review GROUP BY id_product, data, id_custumer, rating, votes, helpful HAVING count(*) >= 2
 """
+
+CATEGORY_BEST_SELLERS_SQL = """
+SELECT * FROM (
+  SELECT l.id_category, p.id AS id_product, p.asin, p.title, p.salesrank,
+         row_number() OVER (PARTITION BY l.id_category
+                            ORDER BY p.salesrank, p.asin NULLS LAST, p.title NULLS LAST, p.id) AS position
+  FROM (SELECT DISTINCT id_product, id_category FROM category_product) l
+  JOIN product p ON p.id = l.id_product
+  WHERE p.salesrank IS NOT NULL) t
+WHERE position <= 10
+"""

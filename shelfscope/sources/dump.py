@@ -309,3 +309,22 @@ REVIEW_FIELDS = ["id_product", "data", "id_custumer", "rating", "votes", "helpfu
 def extract_reviews(dump: Dump) -> DataFrame:
     return review_lines(dump).select(*REVIEW_FIELDS)
 
+
+
+def dump_file_summary(meta_dump: DataFrame, dump: Dump, recs: DataFrame) -> DataFrame:
+    """Per dump file: lines, records, loadable and quarantined records, discontinued ones and review rows.
+
+    A monitoring view of a load: every figure is a per-file partial
+    aggregate, joined on the file name (one row per file).
+    """
+    lines = meta_dump.groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
+    per_record = recs.groupBy("file").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("terminated"), 1)).alias("loadable"),
+        F.count(F.when(~F.col("terminated"), 1)).alias("quarantined"),
+        F.count(F.when(F.col("terminated") & F.col("discontinued"), 1)).alias("discontinued"))
+    reviews = review_lines(dump).groupBy("file").agg(F.count(F.lit(1)).alias("reviews"))
+    return (lines.join(per_record, "file", "left").join(reviews, "file", "left")
+            .select("file", "lines",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                      for c in ("records", "loadable", "quarantined", "discontinued", "reviews")]))

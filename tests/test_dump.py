@@ -109,3 +109,20 @@ def test_handmade_details(spark):
     assert [r for r in m["reviews"] if r[0] == 10] == [(10, __import__("datetime").date(2002, 1, 2), "B3", 3, 1, 1)]
     assert (7, "0000000007", "Caf�: the  ", "Book", 5, True) in m["products"]
     assert m["quarantine"] == [("a.txt", 22, 9, 4)]
+
+
+def test_file_summary(spark, parsed):
+    d, recs, m = parsed
+    from collections import defaultdict
+    want = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for f, _, _, n_lines, _ in m["read_dump"]:
+        want[f][1] += 1
+    for f, *_ in m["quarantine"]:
+        want[f][3] += 1
+    got = {r["file"]: r for r in D.dump_file_summary(d.lines.select("file", "line_no").distinct(), d, recs).collect()}
+    for f, w in want.items():
+        assert got[f]["records"] == w[1]
+        assert got[f]["quarantined"] == w[3]
+        assert got[f]["loadable"] == w[1] - w[3]
+    assert sum(r["reviews"] for r in got.values()) == len(m["reviews"])
+    assert sum(r["discontinued"] for r in got.values()) == len(m["discontinued"])
