@@ -20,7 +20,7 @@ from shelfscope.operators import graph, integrity, keys, lookup
 from shelfscope.plans import export, load, reports, summaries
 from shelfscope.session import scratch_path
 from shelfscope.sources import dump as D
-from shelfscope.sources.tables import read_meta_dump, read_store, read_table
+from shelfscope.sources.tables import read_meta_dump, read_store
 
 # Fixed parameters of the range reads: a calendar year of reviews and the top thousand ranks.
 REVIEW_RANGE = ("2003-01-01", "2003-12-31")
@@ -401,6 +401,3 @@ def run_reports(spark, folder):
     asin = most_reviewed_product(spark, folder)["asin"]
     return export.run_reports(_store(spark, folder), asin, scratch_path(spark, "reports"))
 
-
-def read_raw_table(spark, folder, name):
-    return read_table(spark, folder, name)

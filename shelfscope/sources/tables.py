@@ -58,6 +58,23 @@ def read_meta_dump(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "meta_dump")
 
 
+def create_catalog(spark: SparkSession, database: str, base: str) -> None:
+    """Create ``database`` with the six tables over the store folder ``base``, and the summary view.
+
+    The tables are external Parquet tables with the store's schema, so SQL
+    users can query them by name; the view ``total_avg_reviews`` gives the
+    mean rating and review count per reviewed product.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, struct in schema.TABLES.items():
+        location = os.path.join(base, f"{name}.parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({schema.ddl(struct)}) "
+                  f"USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.total_avg_reviews AS "
+              f"SELECT id_product, avg(CAST(rating AS DOUBLE)) AS avg_rating, count(1) AS total_reviews "
+              f"FROM {database}.review GROUP BY id_product")
+
+
 def read_catalog_store(spark: SparkSession, database: str) -> Store:
-    """The six tables of a store written to the catalog by ``load_dump``."""
+    """The six tables of a store registered in the catalog by ``create_catalog``."""
     return Store(**{name: spark.table(f"{database}.{name}") for name in schema.TABLES})

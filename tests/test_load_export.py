@@ -110,3 +110,32 @@ def test_run_reports_writes_seven_files(spark, workdir):
             assert len(f.read().splitlines()) == n + 1
     unknown = {r["report"]: r["rows"] for r in export.run_reports(s, "nope", workdir + "-2").collect()}
     assert unknown["Q1"] == unknown["Q2"] == unknown["Q3"] == 0
+
+
+def test_catalog_over_a_loaded_store(spark, workdir):
+    from shelfscope.sources.tables import create_catalog, read_catalog_store
+    md, rows = _rows(spark, HANDMADE)
+    load.load_dump(md, workdir)
+    create_catalog(spark, "shelf_test", workdir)
+    s = read_catalog_store(spark, "shelf_test")
+    assert s.product.count() == len(model(rows)["products"])
+    view = spark.table("shelf_test.total_avg_reviews")
+    assert view.columns == ["id_product", "avg_rating", "total_reviews"]
+    assert view.count() == len({r[0] for r in model(rows)["reviews"]})
+
+
+def test_keyed_csv_upload_and_lookup(spark, workdir):
+    from shelfscope import schema
+    from shelfscope.operators import lookup
+    src = os.path.join(workdir, "input.csv")
+    # Made-up catalogue rows, written as a CSV file to upload.
+    export.export_csv(tables.store(spark).product, src)
+    stored = lookup.load_keyed_csv(spark, src, schema.PRODUCT, "id", os.path.join(workdir, "product_by_id"),
+                                   bloom_columns=("title",))
+    assert stored.count() == len(tables.PRODUCT)
+    hit = lookup.lookup_by_id(stored, 1)
+    assert hit.count() == 2
+    assert "PushedFilters: [IsNotNull(id), EqualTo(id,1)]" in hit._jdf.queryExecution().executedPlan().toString()
+    # CSV writes '' and NULL alike, so titles are checked on a non-empty one; blanks survive.
+    assert lookup.lookup_by_title(stored, "Alpha").count() == 2
+    assert lookup.lookup_by_asin(stored, "0000000006 ").count() == 1
