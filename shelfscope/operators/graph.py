@@ -50,6 +50,8 @@ def two_hop_similar(product: DataFrame, product_similar: DataFrame) -> DataFrame
     The join on the middle product is skewed when a best seller is named
     by many products; adaptive execution splits the oversized partitions of
     the incoming side while the middle's few outgoing links are replicated.
+    Links are distinct pairs, so each (x, middle, z) path occurs once and
+    counting rows counts the distinct middles.
     """
     links = resolved_links(product, product_similar)
     first = links.select(F.col("src").alias("id_product"), F.col("dst").alias("mid"))
@@ -58,7 +60,7 @@ def two_hop_similar(product: DataFrame, product_similar: DataFrame) -> DataFrame
              .where(F.col("id_two_hop") != F.col("id_product")))
     direct = links.select(F.col("src").alias("id_product"), F.col("dst").alias("id_two_hop"))
     return (paths.join(direct, ["id_product", "id_two_hop"], "left_anti")
-            .groupBy("id_product", "id_two_hop").agg(F.countDistinct("mid").alias("paths")))
+            .groupBy("id_product", "id_two_hop").agg(F.count(F.lit(1)).alias("paths")))
 
 
 def category_ancestors(category_hierarchy: DataFrame, max_depth: int | None = None) -> DataFrame:

@@ -27,6 +27,28 @@ def _products_with_asin(product: DataFrame, asin: str) -> DataFrame:
     return product.where(F.col("asin") == F.lit(asin)).select(F.col("id").alias("id_product"))
 
 
+# Most product rows one ASIN may name before the per-ASIN reports stop pushing the ids into the review scan.
+ASIN_ROWS_LIMIT = 10_000
+
+
+def _reviews_of_asin(product: DataFrame, review: DataFrame, asin: str) -> DataFrame:
+    """Reviews joined to every product row with this ASIN (a review repeats per matching row).
+
+    An ASIN names a handful of product rows, so they are fetched first
+    (at most ``ASIN_ROWS_LIMIT``, checked) and their ids pushed into the
+    review scan as a literal IN filter: on review files sorted by
+    id_product, Parquet skips the row groups of every other product.  The
+    fetched rows are then a broadcast side of known size.
+    """
+    keys = _products_with_asin(product, asin)
+    rows = keys.limit(ASIN_ROWS_LIMIT + 1).collect()
+    if len(rows) > ASIN_ROWS_LIMIT:
+        return review.join(keys, "id_product")
+    small = product.sparkSession.createDataFrame(rows, keys.schema)
+    ids = sorted({r["id_product"] for r in rows})
+    return review.where(F.col("id_product").isin(ids) if ids else F.lit(False)).join(F.broadcast(small), "id_product")
+
+
 def _qualifying_pairs(pairs: DataFrame, keys: list[str], n: int) -> DataFrame:
     """(helpful, rating) value pairs whose rows rank within the top ``n``.
 
@@ -67,7 +89,7 @@ def most_helpful_reviews(product: DataFrame, review: DataFrame, asin: str, n: in
     either rank <= n are kept once, ties included, ordered by helpful then
     rating descending with NULLs first.
     """
-    rows = review.join(_products_with_asin(product, asin), "id_product").select(*REVIEW_COLUMNS)
+    rows = _reviews_of_asin(product, review, asin).select(*REVIEW_COLUMNS)
     pairs = rows.groupBy("helpful", "rating").agg(F.count(F.lit(1)).alias("n"))
     # At most 2n pairs qualify, so broadcasting them is bounded by n.
     keep = F.broadcast(_qualifying_pairs(pairs.withColumn("_all", F.lit(0)), ["_all"], n).drop("_all"))
@@ -112,7 +134,7 @@ def _better_selling(p1: DataFrame, product: DataFrame, product_similar: DataFram
 
 def daily_rating(product: DataFrame, review: DataFrame, asin: str) -> DataFrame:
     """Mean rating of one product's reviews per review day, in date order."""
-    rows = review.join(_products_with_asin(product, asin), "id_product")
+    rows = _reviews_of_asin(product, review, asin)
     return (rows.groupBy("data").agg(F.avg(F.col("rating").cast("double")).alias("media_diaria"))
             .orderBy("data"))
 
