@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.operators.skew import split_join
 from shelfscope.session import ensure_checkpoint_dir
 
 
@@ -48,15 +49,15 @@ def two_hop_similar(product: DataFrame, product_similar: DataFrame) -> DataFrame
     """(x, z) pairs two links apart that x does not name directly, with the distinct middles.
 
     The join on the middle product is skewed when a best seller is named
-    by many products; adaptive execution splits the oversized partitions of
-    the incoming side while the middle's few outgoing links are replicated.
+    by many products: such middles are joined by broadcasting their few
+    outgoing links (``split_join``), the rest by a shuffle.
     Links are distinct pairs, so each (x, middle, z) path occurs once and
     counting rows counts the distinct middles.
     """
     links = resolved_links(product, product_similar)
     first = links.select(F.col("src").alias("id_product"), F.col("dst").alias("mid"))
     second = links.select(F.col("src").alias("mid"), F.col("dst").alias("id_two_hop"))
-    paths = (first.join(second, "mid")
+    paths = (split_join(first, second, "mid")
              .where(F.col("id_two_hop") != F.col("id_product")))
     direct = links.select(F.col("src").alias("id_product"), F.col("dst").alias("id_two_hop"))
     return (paths.join(direct, ["id_product", "id_two_hop"], "left_anti")

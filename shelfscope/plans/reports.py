@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import mean_of, rating_parts, ratio_parts
+from shelfscope.operators.skew import split_join
 
 REVIEW_COLUMNS = ["id_custumer", "rating", "votes", "helpful", "data"]
 
@@ -100,10 +101,12 @@ def most_helpful_reviews(product: DataFrame, review: DataFrame, asin: str, n: in
 
 def most_helpful_reviews_all(product: DataFrame, review: DataFrame, n: int = 5) -> DataFrame:
     """most_helpful_reviews for every product at once, ranked within each product."""
-    rows = review.join(product.select(F.col("id").alias("id_product")), "id_product", "left_semi")
-    pairs = rows.groupBy("id_product", "helpful", "rating").agg(F.count(F.lit(1)).alias("n"))
+    # Reduce reviews to (product, helpful, rating) pairs before meeting the product
+    # table, so a product with a huge share of the reviews joins as a few rows.
+    pairs = (review.groupBy("id_product", "helpful", "rating").agg(F.count(F.lit(1)).alias("n"))
+             .join(product.select(F.col("id").alias("id_product")).distinct(), "id_product", "left_semi"))
     keep = _qualifying_pairs(pairs, ["id_product"], n)
-    out = _keep_pairs(rows, keep, ["id_product"])
+    out = _keep_pairs(review, keep, ["id_product"])
     return out.select("id_product", *REVIEW_COLUMNS)
 
 
@@ -141,10 +144,10 @@ def daily_rating(product: DataFrame, review: DataFrame, asin: str) -> DataFrame:
 
 def daily_rating_all(product: DataFrame, review: DataFrame) -> DataFrame:
     """Per product and review day: mean rating and review rows (known products only)."""
-    rows = review.join(product.select(F.col("id").alias("id_product")), "id_product", "left_semi")
-    return rows.groupBy("id_product", "data").agg(
+    per_day = review.groupBy("id_product", "data").agg(
         F.avg(F.col("rating").cast("double")).alias("media_diaria"),
         F.count(F.lit(1)).alias("reviews"))
+    return per_day.join(product.select(F.col("id").alias("id_product")).distinct(), "id_product", "left_semi")
 
 
 def top_sellers_by_group(product: DataFrame, n: int = 10) -> DataFrame:
@@ -207,7 +210,7 @@ def most_helpful_categories(product: DataFrame, review: DataFrame, category_prod
 def reviewer_group_counts(product: DataFrame, review: DataFrame) -> DataFrame:
     """Review rows per (customer, product group), every pair, no limit."""
     per_pc = review.groupBy("id_product", "id_custumer").agg(F.count(F.lit(1)).alias("c"))
-    joined = per_pc.join(product.select(F.col("id").alias("id_product"), "grupo"), "id_product")
+    joined = split_join(per_pc, product.select(F.col("id").alias("id_product"), "grupo"), "id_product")
     return joined.groupBy("id_custumer", "grupo").agg(F.sum("c").alias("total_comentarios"))
 
 

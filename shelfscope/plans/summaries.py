@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import helpful_ratio, month_start, rating_parts, ratio_parts
+from shelfscope.operators.skew import split_join
 
 
 def _product_groups(product: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def group_review_summary(product: DataFrame, review: DataFrame) -> DataFrame:
     """Per product group: review rows, mean rating and helpfulness, distinct customers and products."""
     per_pc = review.groupBy("id_product", "id_custumer").agg(
         F.count(F.lit(1)).alias("rows"), *rating_parts(), *ratio_parts())
-    joined = per_pc.join(_product_groups(product), "id_product")
+    joined = split_join(per_pc, _product_groups(product), "id_product")
     return joined.groupBy("grupo").agg(
         F.sum("rows").alias("reviews"),
         mean_of_sums("rating_sum", "rating_n").alias("avg_rating"),
@@ -104,7 +105,7 @@ def monthly_review_counts(product: DataFrame, review: DataFrame) -> DataFrame:
     """Per product group and calendar month: review rows, distinct customers, mean rating."""
     per_month = review.groupBy("id_product", month_start().alias("month"), "id_custumer").agg(
         F.count(F.lit(1)).alias("rows"), *rating_parts())
-    joined = per_month.join(_product_groups(product), "id_product")
+    joined = split_join(per_month, _product_groups(product), "id_product")
     return joined.groupBy("grupo", "month").agg(
         F.sum("rows").alias("reviews"),
         F.countDistinct("id_custumer").alias("customers"),
