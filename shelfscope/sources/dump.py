@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.fill import BLOCK, fill_forward, spans_of, with_block
@@ -328,3 +328,29 @@ def dump_file_summary(meta_dump: DataFrame, dump: Dump, recs: DataFrame) -> Data
             .select("file", "lines",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                       for c in ("records", "loadable", "quarantined", "discontinued", "reviews")]))
+
+
+def read_dump_text(spark, path: str) -> DataFrame:
+    """Read dump text files (plain or gzipped) into rows of (file, line_no, line bytes).
+
+    Lines are split on line feeds only, so a carriage return stays at the
+    end of its line and invalid bytes pass through untouched, as in the
+    stored line table.  Line numbers are exact and need no per-file task:
+    each input split counts its rows (one small row per split), splits are
+    ordered by their start offset within the file, and a line's number is
+    the rows of earlier splits plus its position in its own split.
+    A gzipped file is read by one task, as gzip cannot be split.
+    """
+    raw = (spark.read.option("lineSep", "\n").text(path)
+           .select(F.col("_metadata.file_name").alias("file"),
+                   F.col("_metadata.file_path").alias("_path"),
+                   F.col("_metadata.file_block_start").alias("_start"),
+                   F.monotonically_increasing_id().alias("_seq"),
+                   F.col("value").cast("binary").alias("line")))
+    splits = raw.groupBy("_path", "_start").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_path", "_start", "_first",
+                            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    return (raw.join(offsets, ["_path", "_start"])
+            .select("file", (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("long").alias("line_no"),
+                    "line"))

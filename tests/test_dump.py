@@ -126,3 +126,34 @@ def test_file_summary(spark, parsed):
         assert got[f]["loadable"] == w[1] - w[3]
     assert sum(r["reviews"] for r in got.values()) == len(m["reviews"])
     assert sum(r["discontinued"] for r in got.values()) == len(m["discontinued"])
+
+
+def test_read_dump_text_plain_and_gzip(spark, workdir):
+    import gzip
+    folder = workdir.replace("file:", "")
+    os.makedirs(folder, exist_ok=True)
+    for name, lines in HANDMADE.items():
+        body = b"\n".join(lines) + b"\n"
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(body)
+        with gzip.open(os.path.join(folder, name + ".gz"), "wb") as f:
+            f.write(body)
+    got = D.read_dump_text(spark, folder)
+    want = Counter((f, i + 1, bytes(b)) for f, lines in HANDMADE.items() for i, b in enumerate(lines))
+    want_gz = Counter((f + ".gz", n, b) for f, n, b in want)
+    assert Counter((r[0], r[1], bytes(r[2])) for r in got.collect()) == want + want_gz
+
+
+def test_read_dump_text_many_splits(spark, workdir):
+    folder = workdir.replace("file:", "")
+    os.makedirs(folder, exist_ok=True)
+    lines = [f"line {i} " .encode() * (i % 7 + 1) for i in range(5000)]
+    with open(os.path.join(folder, "big.txt"), "wb") as f:
+        f.write(b"\n".join(lines) + b"\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        got = D.read_dump_text(spark, folder)
+        assert got.rdd.getNumPartitions() > 1
+        assert sorted((r[1], bytes(r[2])) for r in got.collect()) == [(i + 1, b) for i, b in enumerate(lines)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
