@@ -194,6 +194,15 @@ def category_best_sellers(spark, folder):
     return summaries.category_best_sellers(s.product, s.category_product)
 
 
+def reviewer_rating_bias(spark, folder):
+    return summaries.reviewer_rating_bias(_store(spark, folder).review)
+
+
+def similar_rank_gap(spark, folder):
+    s = _store(spark, folder)
+    return summaries.similar_rank_gap(s.product, s.product_similar)
+
+
 # Graphs ----------------------------------------------------------------------
 
 def similar_in_degree(spark, folder):

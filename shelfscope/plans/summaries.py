@@ -234,6 +234,46 @@ def category_best_sellers(product: DataFrame, category_product: DataFrame, n: in
                         F.row_number().over(w).alias("position"))
             .where(F.col("position") <= n))
 
+
+def reviewer_rating_bias(review: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """Per customer with at least ``min_reviews`` rated reviews: how far their ratings sit from
+    the mean rating of the products they reviewed (positive = kinder than average).
+
+    Each review is compared with its product's mean over all non-NULL
+    ratings.  The per-product means meet the reviews in a split join, so a
+    product holding a large share of the reviews is joined by broadcast.
+    """
+    rated = review.where(F.col("rating").isNotNull() & F.col("id_custumer").isNotNull())
+    means = rated.groupBy("id_product").agg(F.avg(F.col("rating").cast("double")).alias("product_mean"))
+    joined = split_join(rated.select("id_product", "id_custumer", "rating"), means, "id_product")
+    return (joined.groupBy("id_custumer").agg(
+                F.count(F.lit(1)).alias("reviews"),
+                F.avg(F.col("rating").cast("double")).alias("mean_rating"),
+                F.avg(F.col("rating") - F.col("product_mean")).alias("bias"))
+            .where(F.col("reviews") >= min_reviews))
+
+
+def similar_rank_gap(product: DataFrame, product_similar: DataFrame) -> DataFrame:
+    """Per source product group: how the sales ranks of named similar products compare.
+
+    Over links whose source and target product rows both have a rank (inner
+    joins over stored rows, as better_selling_similar uses): links, better
+    (target sells strictly better), and avg_gap, the mean of source rank
+    minus target rank.  Targets are joined on the ASIN with a split join,
+    since a best seller is named by a large share of all links.
+    """
+    src = product.where(F.col("salesrank").isNotNull()).select(
+        F.col("id").alias("id_product"), "grupo", F.col("salesrank").alias("src_rank"))
+    dst = product.where(F.col("salesrank").isNotNull() & F.col("asin").isNotNull()).select(
+        F.col("asin").alias("asin_similar"), F.col("salesrank").alias("dst_rank"))
+    links = product_similar.select("id_product", "asin_similar").join(src, "id_product")
+    joined = split_join(links, dst, "asin_similar")
+    gap = (F.col("src_rank") - F.col("dst_rank")).cast("double")
+    return joined.groupBy("grupo").agg(
+        F.count(F.lit(1)).alias("links"),
+        F.count(F.when(F.col("dst_rank") < F.col("src_rank"), 1)).alias("better"),
+        F.avg(gap).alias("avg_gap"))
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 _RATIO = "CASE WHEN votes <> 0 THEN helpful::DOUBLE / votes END"
 
@@ -351,3 +391,22 @@ SELECT * FROM (
   WHERE p.salesrank IS NOT NULL) t
 WHERE position <= 10
 """
+
+REVIEWER_RATING_BIAS_SQL = """
+WITH rated AS (SELECT * FROM review WHERE rating IS NOT NULL AND id_custumer IS NOT NULL),
+means AS (SELECT id_product, avg(rating)::DOUBLE AS product_mean FROM rated GROUP BY id_product)
+SELECT r.id_custumer, count(*) AS reviews, avg(r.rating)::DOUBLE AS mean_rating,
+       avg(r.rating - m.product_mean) AS bias
+FROM rated r JOIN means m ON m.id_product = r.id_product
+GROUP BY r.id_custumer HAVING count(*) >= 5
+"""
+
+SIMILAR_RANK_GAP_SQL = """
+SELECT p1.grupo, count(*) AS links, count(*) FILTER (WHERE p2.salesrank < p1.salesrank) AS better,
+       avg((p1.salesrank - p2.salesrank)::DOUBLE) AS avg_gap
+FROM product_similar s
+JOIN product p1 ON p1.id = s.id_product
+JOIN product p2 ON p2.asin = s.asin_similar
+WHERE p1.salesrank IS NOT NULL AND p2.salesrank IS NOT NULL
+GROUP BY p1.grupo
+"""
