@@ -162,6 +162,8 @@ def row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows per table of the current store, plus quarantined records (as load_dump reports them)."""
     store = current_store(spark, out_dir)
     quarantined = _earlier_with_batch(spark, out_dir, "quarantined", 1 << 62, QUARANTINE)
-    parts = [store.table(n).select(F.lit(n).alias("table_name")) for n in load.LOAD_ORDER]
-    parts.append(quarantined.select(F.lit("quarantined").alias("table_name")))
-    return reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+    # A global count always yields one row, so empty tables are reported with 0.
+    tables = [(n, store.table(n)) for n in load.LOAD_ORDER] + [("quarantined", quarantined)]
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+             for n, df in tables]
+    return reduce(DataFrame.unionByName, parts)
