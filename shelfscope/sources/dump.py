@@ -153,7 +153,11 @@ def parse_dump(meta_dump: DataFrame, block_size: int = DEFAULT_BLOCK_LINES) -> D
     in_block = (F.col("line_no") > F.col("ev.pos")) & (F.col("line_no") <= F.col("ev.end"))
     role = F.when(F.col("ev.kind").isNotNull() & in_block, F.col("ev.kind")).otherwise(
         F.when(F.col("key").isNotNull(), F.lit("F")))
+    # Rows repeating a (file, line_no) are copies of one line: keep one.  The
+    # window reuses the fill's (file, block) partitioning and line order.
+    copy_no = F.row_number().over(Window.partitionBy("file", BLOCK, "line_no").orderBy("line_no"))
     tagged = (tagged.where(F.col("ev").isNotNull())
+              .withColumn("_copy", copy_no).where(F.col("_copy") == 1)
               .select("file", "line_no", "text", "key", "value", "terminates", "discontinued",
                       F.col("ev.record_line").alias("record_line"), F.col("ev.rec_id").alias("rec_id"),
                       role.alias("role"), (F.col("line_no") - F.col("ev.pos")).alias("role_pos")))

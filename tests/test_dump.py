@@ -157,3 +157,16 @@ def test_read_dump_text_many_splits(spark, workdir):
         assert sorted((r[1], bytes(r[2])) for r in got.collect()) == [(i + 1, b) for i, b in enumerate(lines)]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_copied_lines_count_once(spark):
+    df, rows = _rows(spark, HANDMADE)
+    # Repeat a review line, an Id line and a path line as exact copies of stored rows.
+    copies = [r for r in rows if r[1] in (4, 14, 11)]
+    doubled = df.unionByName(spark.createDataFrame(copies, SCHEMA))
+    m = model(rows)
+    d = D.parse_dump(doubled, block_size=4)
+    recs = D.records(d)
+    assert _bag(D.read_dump(d)) == Counter(m["read_dump"])
+    assert _bag(D.extract_reviews(d)) == Counter(m["reviews"])
+    assert _bag(D.extract_category_paths(D.category_nodes(D.path_lines(d, recs)))) == Counter(m["paths"])
