@@ -25,6 +25,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
@@ -88,6 +89,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     # File numbers are unique across batches: the batch id, then the file's rank inside it.
     ranks = keys.file_ranks(batch).withColumn("file_no", F.col("file_no") + F.lit(batch_id << FILES_PER_BATCH_BITS))
     t = load.parse_tables(batch, ranks=ranks).persist()
+    candidates = None
     try:
         stored_products = earlier("product", schema.PRODUCT)
         all_products = stored_products.select("id", "asin").unionByName(t.products.select("id", "asin"))
@@ -95,7 +97,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
                       .unionByName(_latest(spark, out_dir, "pending", batch_id, PENDING)))
         candidates = candidates.groupBy("id_product", "asin_similar").agg(F.min("at").alias("at"))
         candidates = keys.insert_missing(earlier("product_similar", schema.PRODUCT_SIMILAR), candidates,
-                                         ["id_product", "asin_similar"])
+                                         ["id_product", "asin_similar"]).persist(StorageLevel.MEMORY_AND_DISK)
         resolved = load.resolve_against(candidates, all_products)
         pending = candidates.join(resolved.select("id_product", "asin_similar"),
                                   ["id_product", "asin_similar"], "left_anti")
@@ -124,6 +126,8 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
             df.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch={batch_id}"))
     finally:
         t.unpersist()
+        if candidates is not None:
+            candidates.unpersist()
 
 
 def _latest(spark, out_dir, name, batch_id, struct) -> DataFrame:
