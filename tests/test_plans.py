@@ -30,9 +30,11 @@ def test_no_single_partition_stage(spark, data_dir, job):
     assert "SinglePartition" not in plan(job(spark, os.path.join(data_dir, "sf0.001")))
 
 
-def test_group_top_n_is_limited_before_the_shuffle(spark, data_dir):
-    p = plan(jobs.top_sellers_by_group(spark, os.path.join(data_dir, "sf0.001")))
-    assert "WindowGroupLimit" in p
+@pytest.mark.parametrize("job", [jobs.top_sellers_by_group, jobs.top_reviewed_products_by_group,
+                                 jobs.category_best_sellers])
+def test_group_top_n_is_limited_before_the_shuffle(spark, data_dir, job):
+    p = plan(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert p.count("WindowGroupLimit") >= 2  # a partial limit before the exchange, a final one after
 
 
 def test_lookup_filter_reaches_the_scan(spark, data_dir):
