@@ -139,3 +139,21 @@ def test_keyed_csv_upload_and_lookup(spark, workdir):
     # CSV writes '' and NULL alike, so titles are checked on a non-empty one; blanks survive.
     assert lookup.lookup_by_title(stored, "Alpha").count() == 2
     assert lookup.lookup_by_asin(stored, "0000000006 ").count() == 1
+
+
+def test_gzip_text_dump_loads_like_the_line_table(spark, workdir):
+    import gzip
+    from shelfscope.sources import dump as D
+    folder = os.path.join(workdir, "gz").replace("file:", "")
+    os.makedirs(folder, exist_ok=True)
+    for name, lines in HANDMADE.items():
+        with gzip.open(os.path.join(folder, name + ".gz"), "wb") as f:
+            f.write(b"\n".join(lines) + b"\n")
+    from_text = load.load_dump(D.read_dump_text(spark, folder), os.path.join(workdir, "from_text"))
+    md, _ = _rows(spark, HANDMADE)
+    from_lines = load.load_dump(md, os.path.join(workdir, "from_lines"))
+    assert Counter(tuple(r) for r in from_text.collect()) == Counter(tuple(r) for r in from_lines.collect())
+    a, b = read_store(spark, os.path.join(workdir, "from_text")), read_store(spark, os.path.join(workdir, "from_lines"))
+    for name in load.LOAD_ORDER:
+        cols = [c for c in a.table(name).columns if c != "id"]
+        assert _bag(a.table(name), cols) == _bag(b.table(name), cols), name
