@@ -46,3 +46,16 @@ def test_dump_lines_are_filled_by_blocks(spark, data_dir):
     md = spark.read.parquet(os.path.join(data_dir, "sf0.001", "meta_dump.parquet"))
     p = plan(D.parse_dump(md).lines)
     assert "hashpartitioning(file" in p and "_blk" in p
+
+
+@pytest.mark.parametrize("job,pushed", [
+    (jobs.reviews_in_date_range, "GreaterThanOrEqual(data,"),
+    (jobs.products_in_rank_range, "GreaterThanOrEqual(salesrank,1)"),
+    (jobs.most_helpful_reviews, "(id_product,"),
+    (jobs.daily_rating, "(id_product,"),
+])
+def test_range_and_product_filters_reach_the_scan(spark, data_dir, job, pushed):
+    # A one-id IN list is simplified to an equality, so both forms count.
+    p = plan(job(spark, os.path.join(data_dir, "sf0.001")))
+    pushed_part = p[p.index("PushedFilters"):] if "PushedFilters" in p else ""
+    assert pushed in pushed_part
