@@ -16,6 +16,7 @@ def spark():
          .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.checkpoint.dir", os.path.join(work, "shared"))
+         .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     yield s
