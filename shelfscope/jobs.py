@@ -2,11 +2,12 @@
 
 Every job reads the store tables (``<folder>/<table>.parquet``) or the raw
 dump (``<folder>/meta_dump.parquet``) and returns a DataFrame.  Jobs whose
-question needs a parameter (an ASIN, an id, a date range) choose it from
-the data with a small Spark query, so they run on any catalogue: the
-most reviewed product for the per-product reports, and so on.  Jobs that
-write (load, append, export, the report run) write below a fresh folder inside the
-session's shared working folder (``spark.checkpoint.dir``).
+question needs a product (an ASIN, an id, a title) choose it from the data
+with a small Spark query, so they run on any catalogue: the most reviewed
+product for the per-product reports, and so on; the date and rank range
+reads use the fixed ranges below.  Jobs that write (load, append, export,
+the report run) write below a fresh folder inside the session's shared
+working folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
