@@ -26,11 +26,15 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+# Bytes that belong to words: all but the space and the controls from tab to carriage return.
+NOT_SPACE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)], np.int8)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, with A-Z in lower case, and the number of words before each text's start."""
     data = _LOWER[data]
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
+    inside[1:-1] = word_bytes[data]
     edge = np.zeros(len(data) + 1, bool)  # texts meet here, even without a space between them
     edge[offsets] = True
     start = np.flatnonzero((inside[1:-1] == 1) & ((inside[:-2] == 0) | edge[:-1]))
@@ -41,6 +45,14 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return words, np.searchsorted(start, offsets)
 
 
+def rolling(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each place on."""
+    joined = words[:max(0, len(words) - size + 1)]
+    for k in range(1, size):
+        joined = mix(joined * np.uint64(3) + words[k:k + len(joined)])
+    return joined
+
+
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text.
 
@@ -48,10 +60,8 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     text without words, or null, has none.
     """
     for data, offsets in text_slices(texts):
-        words, first = _word_hashes(data, offsets)
-        joined = words[:max(0, len(words) - size + 1)]
-        for k in range(1, size):
-            joined = mix(joined * np.uint64(3) + words[k:k + len(joined)])
+        words, first = word_hashes(data, offsets)
+        joined = rolling(words, size)
         for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
             if b - a >= size:
                 yield np.unique(joined[a:b - size + 1])
