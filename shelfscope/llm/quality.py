@@ -24,9 +24,9 @@ LINE_TEXTS = 10  # a host's texts that may share a line
 LEFT = 20  # percent of words that must be left
 
 
-def _word_hashes(text: Column) -> Column:
-    words = F.filter(F.split(text, SPACE + "+"), lambda w: w != "")
-    return F.transform(words, lambda w: F.xxhash64(w))
+def _words(text: Column) -> Column:
+    trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE + "+"))
 
 
 def _lines(text: Column) -> Column:
@@ -59,7 +59,7 @@ def base_measures(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), _word_hashes(text).alias("words"), _lines(text).alias("lines"),
+        "doc_id", F.xxhash64("text").alias("text_hash"), _words(text).alias("words"), _lines(text).alias("lines"),
         (F.char_length(text) - F.regexp_count(text, F.lit(SPACE))).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"))
     rows = rows.withColumn("windows", F.col("words"))
