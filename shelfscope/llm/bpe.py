@@ -1,8 +1,8 @@
 """Exact byte-pair encoding by dynamic programming over prefixes, and decoding.
 
 Instead of replaying merges, the encoder finds for every prefix of a word the
-one token that ends its encoding.  An Aho-Corasick automaton lists the tokens
-that are suffixes of the prefix; the right one is the one that may follow the
+one token that ends its encoding.  An automaton of the vocabulary (Aho-Corasick)
+lists the tokens that are suffixes of the prefix; the right one is the one that may follow the
 last token of the shorter prefix, which a test on the two tokens alone tells.
 Following the stored tokens back from the end of the word gives its ids.
 
@@ -18,15 +18,18 @@ import re
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfscope.llm.texts import read_documents
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 500_000  # in each of an encoder's caches
+ID = np.dtype("<i4")  # cached ids are bytes, which take little memory and join fast
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -47,6 +50,7 @@ class PrefixEncoder:
         tokenizer = Tokenizer.from_str(definition)
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.ascii_pieces = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.added = {t["content"]: t["id"] for t in added}
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
         end = model.get("end_of_word_suffix")
@@ -64,18 +68,19 @@ class PrefixEncoder:
             a, b = vocab[left], vocab[right]
             self.merges[a, b] = when
             self.parts.setdefault(vocab[left + right], (when, a, b))
-        self.inner, self.final = ahocorasick.Automaton(), ahocorasick.Automaton()
+        self.inner = ahocorasick.Automaton()
+        self.final: dict[str, int] = {}  # tokens that end a word, without their end mark
         for token, i in vocab.items():
             if token.endswith(end) and token != end:
-                word = token[:-len(end)]
-                self.final.add_word(word, (len(word), i))
+                self.final[token[:-len(end)]] = i
             else:
                 self.inner.add_word(token, (len(token), i))
         self.inner.make_automaton()
-        self.final.make_automaton()
+        self.longest = max(map(len, self.final), default=0)
+        self.as_bytes = [i.to_bytes(4, "little") for i in range(len(self.tokens))]
         self.may_follow: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, list[int]] = {}
-        self.words: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging leaves the border between two adjacent tokens in place.
@@ -104,11 +109,11 @@ class PrefixEncoder:
             else:
                 b_gone, b, _ = b_born
                 a_gone = min(a_gone, b_gone + 1)
-        if len(self.may_follow) < 4 * CACHED_WORDS:
+        if len(self.may_follow) < 2 * CACHED_WORDS:
             self.may_follow[left, right] = answer
         return answer
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def encode_piece(self, piece: str) -> bytes:
         """Token ids of one piece, already normalised and written in the vocabulary's byte characters."""
         known = self.pieces.get(piece)
         if known is not None:
@@ -117,9 +122,9 @@ class PrefixEncoder:
         last = [-1] * (size + 1)  # the token that ends each prefix; -1: none can
         start = [0] * (size + 1)  # and where that token starts
         may_follow, compatible = self.may_follow, self.compatible
-        for end, (length, token) in self.inner.iter(piece):
+        for end, (length, token) in self.inner.iter(piece, 0, size - 1):
             at = end + 1
-            if last[at] >= 0 or at == size:
+            if last[at] >= 0:
                 continue
             if at > length:
                 before = last[at - length]
@@ -129,49 +134,48 @@ class PrefixEncoder:
                 if not (compatible(before, token) if fits is None else fits):
                     continue
             last[at], start[at] = token, at - length
-        for end, (length, token) in self.final.iter(piece):
-            if end + 1 == size and last[size] < 0:
-                before = last[size - length]
-                if length == size or before >= 0 and compatible(before, token):
-                    last[size], start[size] = token, size - length
+        for at in range(max(0, size - self.longest), size):  # the word's last token, the longest first
+            token = self.final.get(piece[at:])
+            if token is not None and (at == 0 or last[at] >= 0 and compatible(last[at], token)):
+                last[size], start[size] = token, at
+                break
         ids, at = [], size
         while at:
             if last[at] < 0:
                 raise ValueError(f"the vocabulary can't spell {piece!r}")
-            ids.append(last[at])
+            ids.append(self.as_bytes[last[at]])
             at = start[at]
-        ids.reverse()
+        found = b"".join(ids[::-1])
         if len(self.pieces) >= CACHED_WORDS:
             self.pieces.clear()
-        self.pieces[piece] = ids
-        return ids
+        if size < 100:
+            self.pieces[piece] = found
+        return found
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> bytes:
         """Token ids of a string without spaces and line feeds."""
         ids = []
         for part in self.added_pattern.split(word) if self.added_pattern and self.added_pattern.search(word) else (word,):
             if part in self.added:
-                ids.append(self.added[part])
-            elif part.isascii() and part.isalpha():
-                ids += self.encode_piece(part.lower())
+                ids.append(self.as_bytes[self.added[part]])
+            elif part.isascii() and part.isprintable():  # where normalising only lowers the case
+                ids += map(self.encode_piece, self.ascii_pieces(part.lower()))
             elif part:
-                for piece, _ in self.split(self.normalize(part)):
-                    ids += self.encode_piece(piece)
-        return ids
-
-    def encode(self, text: str) -> list[int]:
+                ids += [self.encode_piece(piece) for piece, _ in self.split(self.normalize(part))]
+        found = b"".join(ids)
+        if len(self.words) >= CACHED_WORDS:
+            self.words.clear()
+        if len(word) < 100:
+            self.words[word] = found
+        return found
+
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text.  No token spans a space or a line feed, so words are encoded one by one."""
-        words, ids = self.words, []
-        for word in text.replace("\n", " ").split(" "):
-            found = words.get(word)
-            if found is None:
-                if len(words) >= CACHED_WORDS:
-                    words.clear()
-                found = self.encode_word(word)
-                if len(word) < 100:
-                    words[word] = found
-            ids += found
-        return ids
+        words = text.replace("\n", " ").split(" ")
+        found = list(map(self.words.get, words))
+        if None in found:
+            found = [self.encode_word(word) if ids is None else ids for word, ids in zip(words, found)]
+        return np.frombuffer(b"".join(found), ID)
 
 
 @lru_cache(maxsize=1)
@@ -185,7 +189,9 @@ def encoded(text: Column, definition: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(definition)
-        return pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+        ids = [encoder.encode(t.as_py() or "") for t in texts]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, ID), *ids]))
 
     return encode(text)
 
