@@ -169,13 +169,13 @@ class PrefixEncoder:
             self.words[word] = found
         return found
 
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a whole text.  No token spans a space or a line feed, so words are encoded one by one."""
+    def encode(self, text: str) -> bytes:
+        """Token ids of a whole text, four bytes each.  No token spans a space or a line feed, so words are encoded one by one."""
         words = text.replace("\n", " ").split(" ")
         found = list(map(self.words.get, words))
         if None in found:
             found = [self.encode_word(word) if ids is None else ids for word, ids in zip(words, found)]
-        return np.frombuffer(b"".join(found), ID)
+        return b"".join(found)
 
 
 @lru_cache(maxsize=1)
@@ -189,9 +189,11 @@ def encoded(text: Column, definition: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(definition)
-        ids = [encoder.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, ID), *ids]))
+        ids, ends = bytearray(), [0]
+        for text in texts:
+            ids += encoder.encode(text.as_py() or "")
+            ends.append(len(ids) // ID.itemsize)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, ID)))
 
     return encode(text)
 

@@ -38,7 +38,7 @@ def _letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return data[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
 
 
-def training_samples(labelled: DataFrame, texts_per_language: int = 60,
+def training_samples(labelled: DataFrame, texts_per_language: int = 40,
                      chars_per_text: int = 1500) -> tuple[tuple[str, str], ...]:
     """One training string per ``lang`` value, in order of the language name.
 
@@ -158,7 +158,7 @@ class CrossParser:
         return total * self.bits / np.maximum(sizes, 1)[:, None]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(samples)  # built once in each Python worker
 
