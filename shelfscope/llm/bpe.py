@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -24,11 +25,13 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from shelfscope.llm.texts import read_documents
 
-CACHED_WORDS = 500_000  # in each of an encoder's caches
+CACHED_WORDS = 100_000  # with signs and in any case, mostly found again soon
+CACHED_PIECES = 400_000  # lower-case words and signs, costly to encode
 ID = np.dtype("<i4")  # cached ids are bytes, which take little memory and join fast
 
 
@@ -109,7 +112,7 @@ class PrefixEncoder:
             else:
                 b_gone, b, _ = b_born
                 a_gone = min(a_gone, b_gone + 1)
-        if len(self.may_follow) < 2 * CACHED_WORDS:
+        if len(self.may_follow) < CACHED_PIECES:
             self.may_follow[left, right] = answer
         return answer
 
@@ -146,7 +149,7 @@ class PrefixEncoder:
             ids.append(self.as_bytes[last[at]])
             at = start[at]
         found = b"".join(ids[::-1])
-        if len(self.pieces) >= CACHED_WORDS:
+        if len(self.pieces) >= CACHED_PIECES:
             self.pieces.clear()
         if size < 100:
             self.pieces[piece] = found
@@ -183,17 +186,20 @@ def _encoder(definition: str) -> PrefixEncoder:
     return PrefixEncoder(definition)  # built once in each Python worker
 
 
+def _id_lists(encoder: PrefixEncoder, texts: pa.Array) -> pa.Array:
+    ids, ends = bytearray(), [0]
+    for text in texts:
+        ids += encoder.encode(text.as_py() or "")
+        ends.append(len(ids) // ID.itemsize)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, ID)))
+
+
 def encoded(text: Column, definition: str) -> Column:
     """Token ids (array of int) of whole texts, without added start or end tokens; null counts as empty."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(definition)
-        ids, ends = bytearray(), [0]
-        for text in texts:
-            ids += encoder.encode(text.as_py() or "")
-            ends.append(len(ids) // ID.itemsize)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, ID)))
+        return _id_lists(_encoder(definition), texts)
 
     return encode(text)
 
@@ -212,9 +218,24 @@ def decoded(ids: Column, definition: str) -> Column:
     return decode(ids)
 
 
+def tokenized(documents: DataFrame, definition: str, rows: int = 250) -> DataFrame:
+    """The documents with ``tokens`` (array of int) in place of ``text``, handed back ``rows`` at a time to save memory."""
+    kept = [c for c in documents.columns if c not in ("text", "tokens")]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(definition)
+        for batch in batches:
+            for at in range(0, len(batch), rows):
+                part = batch.slice(at, rows)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], _id_lists(encoder, part.columns[-1])], [*kept, "tokens"])
+
+    schema = StructType([documents.schema[c] for c in kept]).add("tokens", "array<int>")
+    return documents.select(*kept, "text").mapInArrow(encode, schema)
+
+
 def token_digests(documents: DataFrame, definition: str) -> DataFrame:
     """doc_id, n_tokens, and SHA-256 digests of the ids (in decimal, joined by a space) and of the decoded text."""
-    ids = documents.select("doc_id", encoded(F.col("text"), definition).alias("ids"))
+    ids = tokenized(documents.select("doc_id", "text"), definition).withColumnRenamed("tokens", "ids")
     both = ids.select("doc_id", "ids", decoded(F.col("ids"), definition).alias("decoded"))
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
