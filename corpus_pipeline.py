@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, source, lang and the token ids of each text."""
-    return docs.select("doc_id", "source", "lang", bpe.encoded(F.col("text"), bpe.tokenizer_json()).alias("tokens"))
+    return bpe.tokenized(docs.select("doc_id", "source", "lang", "text"), bpe.tokenizer_json())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
