@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
 from shelfscope.llm.texts import read_documents
@@ -229,7 +229,7 @@ def tokenized(documents: DataFrame, definition: str, rows: int = 250) -> DataFra
                 part = batch.slice(at, rows)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], _id_lists(encoder, part.columns[-1])], [*kept, "tokens"])
 
-    schema = StructType([documents.schema[c] for c in kept]).add("tokens", "array<int>")
+    schema = StructType([documents.schema[c] for c in kept]).add("tokens", ArrayType(IntegerType()))
     return documents.select(*kept, "text").mapInArrow(encode, schema)
 
 
