@@ -16,7 +16,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
-from shelfscope.llm.texts import read_documents
+from shelfscope.llm.texts import read_documents, worker_model
 
 CACHED_WORDS = 100_000  # with signs and in any case, mostly found again soon
 CACHED_PIECES = 400_000  # lower-case words and signs, costly to encode
@@ -181,11 +180,6 @@ class PrefixEncoder:
         return b"".join(found)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> PrefixEncoder:
-    return PrefixEncoder(definition)  # built once in each Python worker
-
-
 def _id_lists(encoder: PrefixEncoder, texts: pa.Array) -> pa.Array:
     ids, ends = bytearray(), [0]
     for text in texts:
@@ -199,7 +193,7 @@ def encoded(text: Column, definition: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _id_lists(_encoder(definition), texts)
+        return _id_lists(worker_model(PrefixEncoder, definition), texts)
 
     return encode(text)
 
@@ -211,7 +205,7 @@ def decoded(ids: Column, definition: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        tokens = pa.array(_encoder(definition).tokens, pa.string())
+        tokens = pa.array(worker_model(PrefixEncoder, definition).tokens, pa.string())
         words = tokens.take(lists.flatten())
         return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, words), " ").cast(pa.string())
 
@@ -223,7 +217,7 @@ def tokenized(documents: DataFrame, definition: str, rows: int = 250) -> DataFra
     kept = [c for c in documents.columns if c not in ("text", "tokens")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition)
+        encoder = worker_model(PrefixEncoder, definition)
         for batch in batches:
             for at in range(0, len(batch), rows):
                 part = batch.slice(at, rows)

@@ -13,14 +13,12 @@ parse thousands of blocks side by side.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscope.llm.texts import read_documents, text_slices
+from shelfscope.llm.texts import read_documents, text_slices, worker_model
 
 BLOCK = 256
 UNKNOWN = "und"
@@ -158,11 +156,6 @@ class CrossParser:
         return total * self.bits / np.maximum(sizes, 1)[:, None]
 
 
-@lru_cache(maxsize=1)
-def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(samples)  # built once in each Python worker
-
-
 def language_of(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
     """A struct (lang, score) for each whole text.
 
@@ -174,7 +167,7 @@ def language_of(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
 
     @F.arrow_udf("lang string, score double")
     def parse(texts: pa.Array) -> pa.Array:
-        parser, names, scores = _parser(samples), [], []
+        parser, names, scores = worker_model(CrossParser, samples), [], []
         for data, offsets in text_slices(texts):
             bits = parser.entropies(data, offsets)
             best = np.argmin(bits, axis=1)

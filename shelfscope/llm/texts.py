@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -37,3 +38,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
+
+
+_held: list = []
+
+
+def worker_model(build: Callable[[Any], Any], argument: Any) -> Any:
+    """``build(argument)``, built once per Python worker; a worker holds one model at a time, to bound its memory."""
+    if not _held or _held[0] is not build or _held[1] != argument:
+        _held.clear()
+        _held.extend((build, argument, build(argument)))
+    return _held[2]
