@@ -198,8 +198,9 @@ def approx_distinct_reviewers_by_group(product: DataFrame, review: DataFrame, lg
     the product groups and unioned per group.  With lg_k = 14 the relative
     standard error is below 1%.
     """
-    sketches = (review.where(F.col("id_custumer").isNotNull())
-                .groupBy("id_product").agg(F.hll_sketch_agg("id_custumer", lg_k).alias("sketch")))
+    # A sketch skips NULL and empty strings; the prefix makes an empty customer code count.
+    customer = F.concat(F.lit("x"), F.col("id_custumer"))
+    sketches = review.groupBy("id_product").agg(F.hll_sketch_agg(customer, lg_k).alias("sketch"))
     joined = sketches.join(_product_groups(product), "id_product")
     return joined.groupBy("grupo").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("customers_estimate"))

@@ -35,8 +35,8 @@ from shelfscope.operators.fill import BLOCK, fill_forward, spans_of, with_block
 # Default number of consecutive lines of a file handled by one window partition.
 DEFAULT_BLOCK_LINES = 1 << 16
 
-# A similar-list entry: a run of exactly ten word characters (Unicode-aware).
-SIMILAR_WORD = r"(?U)(?<!\w)\w{10}(?!\w)"
+# A similar-list entry: a run of exactly ten letters, digits or underscores (combining marks end a run).
+SIMILAR_WORD = r"(?<![\p{L}\p{N}_])[\p{L}\p{N}_]{10}(?![\p{L}\p{N}_])"
 # A category path node: '|', a shortest non-empty name, optional blanks, '[digits]'.
 PATH_NODE = r"\|([^|]+?)\s*\[([0-9]+)\]"
 
