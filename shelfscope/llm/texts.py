@@ -49,3 +49,10 @@ def worker_model(build: Callable[[Any], Any], argument: Any) -> Any:
         _held.clear()
         _held.extend((build, argument, build(argument)))
     return _held[2]
+
+
+def free_model() -> None:
+    """Give back the memory of the model this Python worker holds, for work that needs none."""
+    if _held:
+        _held.clear()
+        pa.default_memory_pool().release_unused()

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from shelfscope.llm import (bpe, fingerprints, html_text, language, licenses, line_dedup, mixing, near_duplicates,
                             quality, secret_scan)
-from shelfscope.llm.texts import WORD, read_documents
+from shelfscope.llm.texts import WORD, free_model, read_documents, worker_model
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, word string, size int"
 LINES = [" ".join(f"w{n}x{i}" for i in range(40)) for n in range(8)]
@@ -170,3 +170,12 @@ def test_empty_tables(docs):
                    quality.judged(none), licenses.scanned(none)):
         assert result.count() == 0
     assert language.training_samples(none) == ()
+
+
+def test_a_worker_holds_one_model_until_freed():
+    built = []
+    build = lambda argument: built.append(argument) or argument
+    assert [worker_model(build, a) for a in ("a", "a", "b", "a")] == ["a", "a", "b", "a"]
+    free_model()
+    worker_model(build, "a")
+    assert built == ["a", "b", "a", "a"]
