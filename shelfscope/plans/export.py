@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.plans.reports import REPORT_NAMES, seven_reports
@@ -42,33 +42,38 @@ def export_csv(df: DataFrame, path: str) -> str:
     header line.
     """
     spark = df.sparkSession
-    parts = f"{path}.parts-{uuid.uuid4().hex[:8]}"
-    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(parts)
     jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(parts)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = [st.getPath() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("part-")]
-    if len(found) != 1:
-        raise RuntimeError(f"expected one CSV part file in {parts}, found {len(found)}")
     dest = jvm.org.apache.hadoop.fs.Path(path)
+    fs = dest.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(dest):
         raise FileExistsError(f"{path} already exists; choose a new output folder")
-    if not fs.rename(found[0], dest):
-        raise RuntimeError(f"could not move the CSV part file to {path}")
-    fs.delete(hpath, True)
+    parts = f"{path}.parts-{uuid.uuid4().hex}"
+    folder = jvm.org.apache.hadoop.fs.Path(parts)
+    try:
+        df.coalesce(1).write.options(**CSV_OPTIONS).csv(parts)
+        found = [st.getPath() for st in fs.listStatus(folder) if st.getPath().getName().startswith("part-")]
+        if len(found) != 1 or not fs.rename(found[0], dest):
+            raise RuntimeError(f"could not move the CSV part file to {path}")
+    finally:
+        fs.delete(folder, True)
     return path
 
 
 def csv_records(spark: SparkSession, file_path: str) -> DataFrame:
     """The CSV file read back as records: (line_no, line), a quoted line break kept inside.
 
-    A record ends at a line feed outside quotes: an even number of quote
-    characters lies between it and the end of the file.
+    A line continues the record before it while an odd number of quotes precedes it.
+    Reports are bounded, so the one file is read, and its lines counted, in one task.
     """
     text = spark.read.text(file_path, wholetext=True)
-    records = F.split(F.regexp_replace("value", r"\n$", ""), r'\n(?=(?:[^"]*"[^"]*")*[^"]*$)')
-    return (text.select(F.posexplode(records).alias("pos", "line"))
-            .select((F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+    lines = text.select(F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "text"))
+    order = Window.orderBy("pos")
+    quotes = F.sum(F.char_length("text") - F.char_length(F.replace("text", F.lit('"'), F.lit(""))))
+    before = F.coalesce(quotes.over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = lines.withColumn("starts", (before % 2 == 0).cast("long"))
+    records = starts.withColumn("line_no", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = F.array_sort(F.collect_list(F.struct("pos", "text")))
+    return records.groupBy("line_no").agg(F.array_join(parts["text"], "\n").alias("line"))
 
 
 def run_reports(store: Store, asin: str, out_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job in this library relies on: adaptive execution to size
-# shuffles and split skewed join partitions at run time, UTC dates, and no UI.
+# shuffles and split skewed join partitions at run time, UTC dates, strict casts, and no UI.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",  # a malformed date or number fails a load instead of becoming NULL
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -36,12 +37,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     Lineage cuts and intermediate tables go here, never to a machine-local
     folder, so that a lost executor can be replaced without losing them.
-    The setting is read from the session and only filled in when unset.
+    The setting is read from the session.  Only a local session, which has
+    no other machines, may leave it unset; its warehouse folder then serves.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        # Unset (as in a bare local session): use a folder below the warehouse,
-        # which a cluster keeps on shared storage, and record it in the session.
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = warehouse.rstrip("/") + "/_shelfscope_work"
         spark.sparkContext.setCheckpointDir(path)

@@ -113,17 +113,20 @@ def _live_controls(decoded: DataFrame, spans: DataFrame, block_size: int) -> Dat
             F.coalesce(F.col("ctrl_count"), F.lit(-1)).alias("n")))).alias("ctrls"))
     folded = F.expr("""
         aggregate(ctrls,
-                  named_struct('end', CAST(-1 AS BIGINT),
-                               'live', CAST(array() AS array<struct<pos:bigint,kind:string,n:int>>)),
+                  named_struct('end', CAST(-1 AS BIGINT), 'paths', 0,
+                               'live', CAST(array() AS array<struct<pos:bigint,kind:string,n:int,paths:int>>)),
                   (s, c) -> IF(c.n >= 0 AND c.pos > s.end,
-                               named_struct('end', c.pos + c.n, 'live', array_append(s.live, c)),
+                               named_struct('end', c.pos + c.n, 'paths', s.paths + IF(c.kind = 'C', c.n, 0),
+                                            'live', array_append(s.live, named_struct(
+                                                'pos', c.pos, 'kind', c.kind, 'n', c.n, 'paths', s.paths))),
                                s),
                   s -> s.live)""")
     live = per_record.select("file", "record_line", "rec_id", F.explode(folded).alias("c"))
     return with_block(live.select(
         "file", F.col("c.pos").alias("line_no"),
         F.struct(F.col("c.pos").alias("pos"), F.col("record_line"), F.col("rec_id"),
-                 F.col("c.kind").alias("kind"), (F.col("c.pos") + F.col("c.n")).cast("long").alias("end"))
+                 F.col("c.kind").alias("kind"), (F.col("c.pos") + F.col("c.n")).cast("long").alias("end"),
+                 F.col("c.paths").alias("paths"))
         .alias("ev")), "line_no", block_size)
 
 
@@ -147,7 +150,8 @@ def parse_dump(meta_dump: DataFrame, block_size: int = DEFAULT_BLOCK_LINES) -> D
     starts = with_block(classify(decoded.where(F.col("text").startswith("Id:"))), "line_no", block_size).select(
         "file", BLOCK, "line_no",
         F.struct(F.col("line_no").alias("pos"), F.col("line_no").alias("record_line"), F.col("rec_id"),
-                 F.lit(None).cast("string").alias("kind"), F.col("line_no").alias("end")).alias("ev"))
+                 F.lit(None).cast("string").alias("kind"), F.col("line_no").alias("end"), F.lit(0).alias("paths"))
+        .alias("ev"))
     events = starts.unionByName(_live_controls(decoded, spans, block_size))
     tagged = fill_forward(lines, events, ["file"], "line_no", "ev", "ev", block_size, spans)
     in_block = (F.col("line_no") > F.col("ev.pos")) & (F.col("line_no") <= F.col("ev.end"))
@@ -160,7 +164,9 @@ def parse_dump(meta_dump: DataFrame, block_size: int = DEFAULT_BLOCK_LINES) -> D
               .withColumn("_copy", copy_no).where(F.col("_copy") == 1)
               .select("file", "line_no", "text", "key", "value", "terminates", "discontinued",
                       F.col("ev.record_line").alias("record_line"), F.col("ev.rec_id").alias("rec_id"),
-                      role.alias("role"), (F.col("line_no") - F.col("ev.pos")).alias("role_pos")))
+                      role.alias("role"),
+                      # A path line's number counts those of the record's earlier categories fields too.
+                      (F.col("line_no") - F.col("ev.pos") + F.col("ev.paths")).alias("role_pos")))
     return Dump(tagged)
 
 
@@ -182,6 +188,8 @@ def records(dump: Dump) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_lines"),
         F.max(F.col("terminates").cast("int")).cast("boolean").alias("terminated"),
         F.max(F.col("discontinued").cast("int")).cast("boolean").alias("discontinued"),
+        # The product's id: the record's, unless a later field gives another.
+        F.regexp_replace(_field("Id"), r"\s", "").try_cast("long").alias("product_id"),
         _field("ASIN").alias("asin"),
         _field("title").alias("title"),
         _field("group").alias("grupo"),
@@ -212,14 +220,14 @@ def quarantine_unterminated_records(recs: DataFrame) -> DataFrame:
 def extract_products(recs: DataFrame) -> DataFrame:
     """One product row per terminated record; a discontinued record gives active = false."""
     return recs.where("terminated").select(
-        "id", "asin", "title", "grupo",
+        F.col("product_id").alias("id"), "asin", "title", "grupo",
         F.col("salesrank_text").cast("int").alias("salesrank"),
         (~F.col("discontinued")).alias("active"))
 
 
 def flag_discontinued(recs: DataFrame) -> DataFrame:
     """The dump's discontinued products: id and ASIN."""
-    return recs.where(F.col("terminated") & F.col("discontinued")).select("id", "asin")
+    return recs.where(F.col("terminated") & F.col("discontinued")).select(F.col("product_id").alias("id"), "asin")
 
 
 def similar_occurrences(recs: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ def parse_record(rec):
             except ValueError:
                 k = -1
             if k >= 0:
-                for j, (pn, pt) in enumerate(lines[i:i + k]):
-                    paths.append((pn, j + 1, pt))
+                for pn, pt in lines[i:i + k]:
+                    paths.append((pn, len(paths) + 1, pt))
                 i += max(k, 0)
         elif key == "reviews":
             m = value.find("downloaded:")
@@ -94,10 +94,12 @@ def model(rows):
             continue
         f = p["fields"]
         rank = f.get("salesrank")
-        out["products"].append((rec["id"], f.get("ASIN"), f.get("title"), f.get("group"),
+        last_id = re.sub(r"\s", "", f["Id"])  # a later Id field gives the product another id
+        product_id = int(last_id) if re.fullmatch(r"[+-]?\d+", last_id) else None
+        out["products"].append((product_id, f.get("ASIN"), f.get("title"), f.get("group"),
                                 int(rank) if rank is not None else None, not p["discontinued"]))
         if p["discontinued"]:
-            out["discontinued"].append((rec["id"], f.get("ASIN")))
+            out["discontinued"].append((product_id, f.get("ASIN")))
         if f.get("similar") is not None:
             for w in SIMILAR_WORD.findall(f["similar"]):
                 out["similar"].append((rec["id"], w))

@@ -170,3 +170,15 @@ def test_copied_lines_count_once(spark):
     assert _bag(D.read_dump(d)) == Counter(m["read_dump"])
     assert _bag(D.extract_reviews(d)) == Counter(m["reviews"])
     assert _bag(D.extract_category_paths(D.category_nodes(D.path_lines(d, recs)))) == Counter(m["paths"])
+
+
+def test_later_fields_give_the_id_and_continue_the_paths(spark):
+    # A made-up record with two categories fields and an indented second Id field.
+    lines = ["Id:   7", "ASIN: 0000000007", "  categories: 1", "   |Books[1]|Maps[2]", "  Id: 8", "  categories: 1",
+             "   |Books[1]|Art[3]", "  reviews: total: 0  downloaded: 0  avg rating: 0"]
+    rows = [("a", n, bytearray(t.encode())) for n, t in enumerate(lines, 1)]
+    d = D.parse_dump(spark.createDataFrame(rows, "file string, line_no long, line binary"))
+    recs = D.records(d)
+    assert [r["id"] for r in D.extract_products(recs).collect()] == [8]
+    paths = D.extract_category_paths(D.category_nodes(D.path_lines(d, recs))).collect()
+    assert {(r["id_product"], r["path_no"], r["id_category"]) for r in paths} == {(7, 1, 1), (7, 1, 2), (7, 2, 1), (7, 2, 3)}
