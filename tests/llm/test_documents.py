@@ -5,12 +5,14 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfscope.llm import (bpe, fingerprints, html_text, language, licenses, line_dedup, mixing, near_duplicates,
                             quality, secret_scan)
+from shelfscope.llm.shingles import HASHES
 from shelfscope.llm.texts import WORD, free_model, read_documents, worker_model
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, word string, size int"
@@ -64,6 +66,16 @@ def test_near_duplicates_equal_all_pairs(spark, docs, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_NODES, 1])
+def test_like_texts_meet_in_a_bucket_whose_least_node_differs(spark, block):
+    entries = np.random.default_rng(1).integers(0, 2**16, (4, HASHES), dtype=np.uint16)
+    entries = entries[[0, 1, 1, 2, 2, 3]]  # node 0 resembles none; 1 and 2 are alike, and so are 3 and 4
+    nodes = spark.createDataFrame([(i, bytes(e.tobytes())) for i, e in enumerate(entries)], "node long, signature binary")
+    bands = spark.createDataFrame([(i, key) for i in range(6) for key in (7, 8)], "node long, key long")
+    pairs = near_duplicates.candidate_pairs(nodes, bands, 80, block).collect()
+    assert {frozenset(p) for p in pairs} == {frozenset((1, 2)), frozenset((3, 4))}
+
+
 def test_language_of_held_out_documents(sample):
     learned = language.training_samples(sample.where(~language.held_out(F.col("doc_id"))))
     found = sample.where(language.held_out(F.col("doc_id"))).select("lang", language.language_of(F.col("text"), learned).alias("f"))
