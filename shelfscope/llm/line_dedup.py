@@ -1,86 +1,47 @@
-"""Removing repeated runs of lines from documents, by winnowing.
+"""Removing repeated lines from documents, by fingerprints of lines.
 
-A line's gram is the shortest run of lines from it on that has ``GRAM`` words.
-Of the grams that start within ``WINDOW`` words after one another, only the one
-with the smallest hash becomes a fingerprint.  Two texts that share a run of
-GRAM + WINDOW words then share a fingerprint for certain.
+Every line with a word is a fingerprint, as in winnowing with runs and windows of
+one line, so a line is found again however short it is and whatever surrounds it.
+Longer runs are found because each of their lines is.
 
 All places of a fingerprint are joined with its first place, by (doc_id, text,
-line).  From there the match is extended line by line in both directions, as far
-as the context kept with each fingerprint reaches; the next fingerprint of the
-run takes over from there.  Lines in a match go, except at the first place, so
-every line that is removed still stands somewhere earlier.
+line).  Lines at later places go, so every line that is removed still stands
+somewhere earlier.  A repeated passage that starts or ends inside a line keeps
+the lines it shares with other text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.texts import WORD, read_documents
 
-GRAM = 30
-WINDOW = 20
 PLACE = ["doc_id", "text_hash", "pos"]
 
 
 def line_rows(documents: DataFrame) -> DataFrame:
-    """One row per line with a word: doc_id, the text's hash, line number, words and hash. Repeated rows count once."""
+    """One row per line with a word: doc_id, the text's hash, line number and the line's hash."""
     lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")))
-    return (lines.select("doc_id", "text_hash", "pos", F.regexp_count("col", F.lit(WORD)).cast("long").alias("words"),
-                         F.xxhash64("col").alias("line")).where("words > 0")
-            .repartition("doc_id", "text_hash").dropDuplicates(["doc_id", "text_hash", "pos"]))
+    return lines.where(F.col("col").rlike(WORD)).select(*PLACE, F.xxhash64("col").alias("line"))
 
 
-def fingerprints(lines: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
-    """The winnowed grams of each document, each with the lines from it on (``after``) and before it (``before``)."""
-    text = Window.partitionBy("doc_id", "text_hash")
-    by_line = text.orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    by_word = text.orderBy("start")
-    reach = gram + window
-    item = F.struct("pos", "line")
-    grams = (lines.withColumn("start", F.coalesce(F.sum("words").over(by_line), F.lit(0)))
-             .withColumns({"gram": F.xxhash64(F.collect_list("line").over(by_word.rangeBetween(0, gram - 1))),
-                           "end": F.max(F.col("start") + F.col("words")).over(by_word.rangeBetween(0, gram - 1)),
-                           "after": F.collect_list(item).over(by_word.rangeBetween(0, reach)),
-                           "before": F.collect_list(item).over(by_word.rangeBetween(-reach, -1))})
-             .withColumn("whole", F.col("end") - F.col("start") >= gram))
-    least = F.min(F.when(F.col("whole"), F.struct("gram", "pos"))).over(by_word.rangeBetween(0, window - 1))
-    # A gram is chosen if it is the least of a window that starts at its line or shortly before.
-    chosen = F.collect_set(F.col("least.pos")).over(by_word.rangeBetween(1 - window, 0))
-    return (grams.withColumn("least", least).withColumn("chosen", chosen)
-            .where(F.array_contains("chosen", F.col("pos")))
-            .select("gram", "doc_id", "text_hash", "pos", "after", F.reverse("before").alias("before")))
-
-
-def _shared(a: Column, b: Column) -> Column:
-    """How many elements at the start of two arrays hold the same line."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: F.coalesce(x["line"] == y["line"], F.lit(False))), False)
-    return F.when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int")
-
-
-def repeated_lines(lines: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
-    """doc_id, text_hash and the line numbers (``repeats``) that stand in a later place of a repeated run."""
-    found = fingerprints(lines, gram, window)
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """doc_id, text_hash and the line numbers (``repeats``) at which an earlier line stands again."""
     place = F.struct(*PLACE)
-    first = (found.groupBy("gram").agg(F.min(F.struct(*PLACE, "after", "before")).alias("first"),
-                                       F.count(F.lit(1)).alias("places")).where("places > 1"))
-    first_place = F.struct(*[F.col("first")[c].alias(c) for c in PLACE])
-    later = found.join(first, "gram").where(place != first_place)
-    run = F.concat(F.slice("after", F.lit(1), _shared(F.col("after"), F.col("first.after"))),
-                   F.slice("before", F.lit(1), _shared(F.col("before"), F.col("first.before"))))
-    return (later.select("doc_id", "text_hash", F.explode(run["pos"]).alias("pos"))
+    first = (lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places"))
+             .where("places > 1").drop("places"))
+    return (lines.join(first, "line").where(place != F.col("first"))
             .groupBy("doc_id", "text_hash").agg(F.collect_set("pos").alias("repeats")))
 
 
-def without_repeats(documents: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
-    """The documents with all their columns, later repeated runs taken out of ``text``, and ``removed_lines`` (long).
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """The documents with all their columns, later repeats of lines taken out of ``text``, and ``removed_lines`` (long).
 
-    Runs of GRAM + WINDOW words are found for certain, shorter ones down to GRAM
-    words often.  Null and empty texts, and lines without a word, stay as they
-    are.  Of rows repeated as a whole, all are treated alike.
+    Null and empty texts, and lines without a word, stay as they are.  Of rows
+    repeated as a whole, all are treated alike.
     """
-    repeats = repeated_lines(line_rows(documents), gram, window)
+    repeats = repeated_lines(line_rows(documents))
     repeats = repeats.select(F.struct("doc_id", "text_hash").alias("_row"), F.col("repeats").alias("_repeats"))
     found = (documents.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
              .join(repeats, "_row", "left"))
@@ -91,5 +52,5 @@ def without_repeats(documents: DataFrame, gram: int = GRAM, window: int = WINDOW
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without their later repeated runs of lines."""
+    """All documents without their later repeats of lines."""
     return without_repeats(read_documents(spark, folder))
