@@ -5,8 +5,8 @@ counts characters and tags in each.  Article text has many characters per tag,
 menus and lists of links have few.  The ratios are smoothed over neighbouring
 lines with a Gaussian, so that a short paragraph between long ones stays high,
 and split into two clusters at the threshold between their means.  The high
-lines vote for the container that holds the article; all of its lines are the
-main text.  Parts that their tag, role or class names as something else (menus,
+lines tell where the article is: all lines of the innermost container that holds
+every high line are the main text.  Parts that their tag, role or class names as something else (menus,
 headers, footers, adverts, comments) never count.
 """
 
@@ -129,15 +129,9 @@ def main_text(html: str | None) -> str:
     sizes = np.array([len(text) for text, _, _ in lines], float)
     ratios = smoothed(sizes / np.maximum([tags for _, tags, _ in lines], 1))
     high = ratios >= threshold(ratios)
-    votes: dict[int, float] = {}
-    for (_, _, inside), size, counts in zip(lines, sizes, high):
-        for container in inside if counts else ():
-            votes[container] = votes.get(container, 0) + size
-    if not votes:
-        return "\n".join(text for text, _, _ in lines)
-    # The innermost container with most of the high lines' text.
-    best = max(c for c, size in votes.items() if size >= 0.6 * max(votes.values()))
-    return "\n".join(text for text, _, inside in lines if best in inside)
+    around = set.intersection(*(set(inside) for (_, _, inside), counts in zip(lines, high) if counts))
+    # The innermost container is the one opened last; without any, the page itself holds the article.
+    return "\n".join(text for text, _, inside in lines if not around or max(around) in inside)
 
 
 def extracted(html: Column | str) -> Column:
