@@ -4,7 +4,8 @@ All runs of GRAM words of all texts are hashed and joined with the same runs of
 the templates.  Hits of one quotation share the offset between text and
 template, their diagonal.  Hits are counted per diagonal; neighbouring diagonals
 (a word added or missing) are merged into a span; a span counts if it holds
-enough of the template's runs.  Short fixed phrases must match whole.
+enough of the template's runs.  Short fixed phrases must match whole, and so must
+the words by which one license differs from its siblings.
 """
 
 from __future__ import annotations
@@ -51,6 +52,25 @@ NOTICES = (
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
+# Name, version and first lines of the GNU licenses.
+_GNU = (
+    ("gpl-2", "GNU General Public License", "2", "June 1991 Copyright (C) 1989, 1991"),
+    ("gpl-3", "GNU General Public License", "3", "29 June 2007 Copyright (C) 2007"),
+    ("lgpl-2", "GNU Library General Public License", "2", "June 1991 Copyright (C) 1991"),
+    ("lgpl-2.1", "GNU Lesser General Public License", "2.1", "February 1999 Copyright (C) 1991, 1999"),
+    ("lgpl-3", "GNU Lesser General Public License", "3", "29 June 2007 Copyright (C) 2007"),
+    ("agpl-3", "GNU Affero General Public License", "3", "19 November 2007 Copyright (C) 2007"),
+)
+
+# Headers of files and openings of license texts, each with the words that tell it from its siblings.
+HEADERS = tuple(header for label, name, version, dates in _GNU for header in (
+    (label, f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software "
+            f"Foundation, either version {version} of the License", (name, f"version {version} of")),
+    (label, f"you can redistribute it and/or modify it under the terms of the {name} version {version} as published by the "
+            "Free Software Foundation", (name, f"License version {version} as")),
+    (label, f"{name} Version {version}, {dates} Free Software Foundation, Inc.", (name, f"License version {version}")),
+))
+
 
 def _gram_rows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each slice of texts: words per text, and the place and hash of each run that lies within one text."""
@@ -64,12 +84,19 @@ def _gram_rows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 
 
 def template_grams(spark: SparkSession) -> DataFrame:
-    """One row per run of each template: its hash and place, and the template's label, kind and number of runs."""
+    """One row per run of each template: its hash, its place and whether it must be found (``must``).
+
+    Also the template's label, kind, number of runs and number of those that must be found.
+    """
     rows = []
-    for n, (label, text) in enumerate((*PHRASES, *NOTICES)):
+    for n, (label, text, *telling) in enumerate((*PHRASES, *NOTICES, *HEADERS)):
         (_, places, hashes), = _gram_rows(pa.array([text]))
-        rows += [(int(h), int(p), n, label, n < len(PHRASES), len(hashes)) for p, h in zip(places, hashes)]
-    return spark.createDataFrame(rows, "gram long, at long, template int, label string, phrase boolean, runs int")
+        told = [h for words in (telling[0] if telling else ()) for _, _, found in _gram_rows(pa.array([words])) for h in found]
+        must = np.isin(hashes, np.array(told, np.int64))
+        rows += [(int(h), int(p), bool(m), n, label, n < len(PHRASES), len(hashes), int(must.sum()))
+                 for p, h, m in zip(places, hashes, must)]
+    return spark.createDataFrame(
+        rows, "gram long, at long, must boolean, template int, label string, phrase boolean, runs int, musts int")
 
 
 def _counts(texts: DataFrame) -> DataFrame:
@@ -104,17 +131,18 @@ def license_spans(texts: DataFrame) -> DataFrame:
     """doc_id, text_hash, label, phrase (boolean), start (word), and covered (share of the template) of every match."""
     templates = F.broadcast(template_grams(texts.sparkSession))  # a few hundred rows: the constants above
     text = ["doc_id", "text_hash"]
-    kind = ["template", "label", "phrase", "runs"]
+    kind = ["template", "label", "phrase", "runs", "musts"]
     diagonals = (text_grams(texts).join(templates, "gram").withColumn("diagonal", F.col("word") - F.col("at"))
                  .groupBy(*text, *kind, "diagonal")
-                 .agg(F.collect_set("at").alias("found"), F.min("word").alias("first"), F.max("word").alias("last")))
+                 .agg(F.collect_set(F.struct("at", "must")).alias("found"), F.min("word").alias("first"), F.max("word").alias("last")))
     order = Window.partitionBy(*text, "template").orderBy("first", "diagonal")
     apart = ((F.col("diagonal") - F.lag("diagonal").over(order) > DRIFT)
              | (F.lag("diagonal").over(order) - F.col("diagonal") > DRIFT) | F.col("phrase"))
     spans = (diagonals.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("_new").over(order))
              .groupBy(*text, *kind, "span")
-             .agg(F.min("diagonal").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("held")))
+             .agg(F.min("diagonal").alias("start"), F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
+             .withColumn("held", F.size("found")).where(F.size(F.filter("found", lambda run: run["must"])) == F.col("musts")))
     covered = F.col("held") / F.col("runs")
     return (spans.withColumn("covered", covered)
             .where(F.when(F.col("phrase"), F.col("held") == F.col("runs"))
