@@ -92,6 +92,15 @@ class SecretModel:
                 .select(*findings.columns, "score", "secret"))
 
 
+def training_sample(findings: DataFrame, per_label: int) -> DataFrame:
+    """One finding for each of at most ``per_label`` distinct candidates of each label, those with the smallest hashes."""
+    rest = [c for c in findings.columns if c not in ("label", "candidate", "doc_id", "start")]
+    once = (findings.where("label is not null").groupBy("label", "candidate")
+            .agg(F.min(F.struct("doc_id", "start", *rest)).alias("_one")).select("label", "candidate", "_one.*"))
+    order = Window.partitionBy("label").orderBy(F.xxhash64("candidate"), "candidate")
+    return once.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_label).drop("_n")
+
+
 def trained(findings: DataFrame, per_label: int = 2000, trees: int = 20) -> SecretModel:
     """Learns from findings with a boolean ``label``.
 
@@ -99,10 +108,7 @@ def trained(findings: DataFrame, per_label: int = 2000, trees: int = 20) -> Secr
     the smallest hashes.  The dictionary holds the words that stand next to at
     least two of them.  With findings of one label only, there is no forest.
     """
-    order = Window.partitionBy("label").orderBy("_h", "candidate", "doc_id", "start")
-    sample = (findings.where("label is not null").withColumn("_h", F.xxhash64("candidate"))
-              .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_label).drop("_h", "_n"))
-    rows = sample.collect()  # bounded by per_label
+    rows = training_sample(findings, per_label).collect()  # bounded by per_label
     if len({r["label"] for r in rows}) < 2:
         return SecretModel(None, frozenset())
     words = Counter(w for r in rows for w in set(WORD.findall(f"{r['before']} {r['after']}".lower())))
