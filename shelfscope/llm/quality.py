@@ -1,10 +1,9 @@
 """Quality rules for documents: word and symbol counts, repetition inside a text, and lines that recur across a host.
 
-The cross-document rule treats short lines that stand in many documents of one
-host as boilerplate (menus, notices, bylines).  It counts distinct texts per
-host and line, so copies of a document count once, takes the lines above the
-limit out, and rejects documents of which too little is left.  Long repeated
-passages are left to line de-duplication.
+The cross-document rule treats lines that stand in many documents of one host as
+boilerplate (menus, notices, bylines), whatever their length.  It counts distinct
+texts per host and line, so copies of a document count once, takes the lines
+above the limit out, and rejects documents of which too little is left.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ SPACE = r"[\x20\x09-\x0D]"
 WINDOW = 8  # words in a window
 MIN_WORDS = 20
 MAX_REPEATED = 30  # percent of words
-LINE_WORDS = 20  # longer lines aren't boilerplate
 LINE_TEXTS = 10  # a host's texts that may share a line
 LEFT = 20  # percent of words that must be left
 
@@ -52,14 +50,21 @@ def _covered_words(windows: Column) -> Column:
     return F.aggregate(added, F.lit(0), lambda total, x: total + x)
 
 
-def base_measures(documents: DataFrame) -> DataFrame:
+def _line_print(line: Column) -> Column:
+    """The hash of a line, without regard to case and spacing, and its words."""
+    same = F.lower(F.trim(F.regexp_replace(line, SPACE + "+", " ")))
+    return F.struct(F.xxhash64(same).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words"))
+
+
+def base_measures(documents: DataFrame, host: str = "source") -> DataFrame:
     """doc_id, text_hash, n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of each text; null has no words.
 
+    Also its host, and the hash and words of each line (``line_prints``).
     Everything is worked out inside a text's own row, so texts aren't shuffled.
     """
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), _words(text).alias("words"), _lines(text).alias("lines"),
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(host, F.lit("")).alias("host"), _words(text).alias("words"), _lines(text).alias("lines"),
         (F.char_length(text) - F.regexp_count(text, F.lit(SPACE))).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"))
     rows = rows.withColumn("windows", F.col("words"))
@@ -70,18 +75,16 @@ def base_measures(documents: DataFrame) -> DataFrame:
     return rows.select(
         "doc_id", "text_hash", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.when(repeats, _covered_words(F.col("windows"))).otherwise(0).cast("long").alias("n_repeat_words"))
+        F.when(repeats, _covered_words(F.col("windows"))).otherwise(0).cast("long").alias("n_repeat_words"),
+        "host", F.transform("lines", _line_print).alias("line_prints"))
 
 
-def boilerplate_words(documents: DataFrame, host: str = "source", line_words: int = LINE_WORDS,
-                      line_texts: int = LINE_TEXTS) -> DataFrame:
+def boilerplate_words(measures: DataFrame, line_texts: int = LINE_TEXTS) -> DataFrame:
     """doc_id, text_hash and the words that stand in the text's boilerplate lines; texts without any are left out."""
-    lines = (documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(host, F.lit("")).alias("host"),
-                              F.explode(_lines(F.col("text"))).alias("line"))
-             .withColumn("words", F.regexp_count("line", F.lit(WORD))).where(F.col("words") <= line_words)
-             .withColumn("line", F.xxhash64(F.lower(F.trim(F.regexp_replace("line", SPACE + "+", " ")))))
-             .groupBy("doc_id", "text_hash", "host", "line")
-             .agg(F.sum("words").alias("words"), F.count(F.lit(1)).alias("n")))
+    lines = measures.select("doc_id", "text_hash", "host", F.inline("line_prints"))
+    # Lines that don't even stand in so many places are left out before texts are told apart.
+    often = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > line_texts).drop("n")
+    lines = lines.join(often, ["host", "line"])
     common = (lines.groupBy("host", "line", "text_hash").agg(F.lit(1).alias("one")).groupBy("host", "line")
               .agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > line_texts).select("host", "line"))
     return (lines.join(common, ["host", "line"]).groupBy("doc_id", "text_hash")
@@ -97,8 +100,8 @@ def judged(documents: DataFrame, host: str = "source") -> DataFrame:
     their boilerplate, so its share is capped by the text's own words.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    measures = base_measures(documents).checkpoint()  # a few numbers per text, costly to work out again
-    found = measures.join(boilerplate_words(documents, host), ["doc_id", "text_hash"], "left")
+    measures = base_measures(documents, host).checkpoint()  # a few numbers per text, costly to work out again
+    found = measures.join(boilerplate_words(measures), ["doc_id", "text_hash"], "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     boilerplate = F.coalesce("boilerplate_words", F.lit(0))
     left = 100 * (F.col("n_words") - boilerplate) >= LEFT * F.col("n_words")
