@@ -32,8 +32,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document, that with the least doc_id, of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
