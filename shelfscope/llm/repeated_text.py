@@ -44,11 +44,10 @@ _TOP = np.uint64(1 << 63)
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``GRAM`` bytes from each position on."""
-    found, size = mix(data.astype(np.uint64) + np.uint64(1)), 1
-    while size < GRAM:
-        found, size = mix(found[:-size] * _STEP + found[size:]), 2 * size
-    return found
+    """A hash of the ``GRAM`` bytes, two words of 8, from each position on."""
+    data = np.ascontiguousarray(data)
+    words = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,)).copy()
+    return mix(mix(words[:-8]) * _STEP + words[8:])
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -180,10 +179,13 @@ def repeats_in_part(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> t
     inner = at > offsets[piece]
     before = np.where(inner, data[at - 1], 256 + np.arange(len(at)))
     length, owner = np.zeros(len(at), np.int64), ids[piece]
-    for shared, first, last in maximal_repeats(common_prefixes(suffixes, left), before, LENGTH):
-        those = slice(first, last + 1)
-        later = owner[those] > owner[those].min()
-        length[those] = np.where(later, np.maximum(length[those], shared), length[those])
+    repeats = np.array(list(maximal_repeats(common_prefixes(suffixes, left), before, LENGTH)), np.int64).reshape(-1, 3)
+    shared, first, last = repeats.T
+    least = np.minimum.reduceat(np.append(owner, 0), np.stack([first, last + 1], axis=1).ravel())[::2] if len(first) else first
+    count = last - first + 1
+    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
+    later = owner[place] > np.repeat(least, count)
+    np.maximum.at(length, place[later], np.repeat(shared, count)[later])
     found = length > 0
     first = at[found] - offsets[piece[found]]
     return piece[found], first, first + length[found]
