@@ -17,10 +17,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope import schema
 from shelfscope.operators import graph, integrity, keys, lookup
 from shelfscope.plans import export, load, reports, summaries
 from shelfscope.session import scratch_path
 from shelfscope.sources import dump as D
+from shelfscope.sources.delimited import write_delimited
 from shelfscope.sources.tables import read_meta_dump, read_store
 
 # Fixed parameters of the range reads: a calendar year of reviews and the top thousand ranks.
@@ -399,6 +401,13 @@ def append_dump(spark, folder):
     return load.append_dump(read_meta_dump(spark, folder), target)
 
 
+def load_keyed_csv(spark, folder):
+    """The product table, written as CSV, loaded into a store keyed by id, and read back from it."""
+    work = scratch_path(spark, "keyed")
+    write_delimited(_store(spark, folder).product, f"{work}/csv")
+    return lookup.load_keyed_csv(spark, f"{work}/csv", schema.PRODUCT, "id", f"{work}/product", ("asin", "title"))
+
+
 # Export ------------------------------------------------------------------------
 
 def export_csv(spark, folder):

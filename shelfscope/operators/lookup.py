@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfscope.sources.delimited import read_delimited
+
 
 def _value(v) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
@@ -73,10 +75,12 @@ def write_keyed(df: DataFrame, path: str, key: str, bloom_columns: tuple[str, ..
 
 def load_keyed_csv(spark: SparkSession, path: str, schema: T.StructType, key: str, table_path: str,
                    bloom_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Load a headed CSV file into a key-sorted Parquet table and return the stored table."""
-    df = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-          .option("escape", '"').csv(path))
-    write_keyed(df, table_path, key, bloom_columns)
+    """Load headed CSV files into a key-sorted Parquet table and return the stored table.
+
+    Every record is kept as it is: NULL (an empty field) and '' ("") stay apart, and
+    quoted text keeps its line breaks, blanks and quotes.
+    """
+    write_keyed(read_delimited(spark, path, schema), table_path, key, bloom_columns)
     return spark.read.parquet(table_path)
 
 
@@ -96,3 +100,4 @@ LOOKUP_BY_ID_SQL = f"SELECT * FROM product WHERE id = (SELECT id_product FROM ({
 LOOKUP_BY_IDS_SQL = "SELECT * FROM product WHERE id IN (SELECT id_product FROM review)"
 LOOKUP_BY_TITLE_SQL = f"SELECT * FROM product WHERE title = (SELECT coalesce(title, '') FROM ({_MOST_REVIEWED_SQL}))"
 LOOKUP_BY_ASIN_SQL = f"SELECT * FROM product WHERE asin = (SELECT asin FROM ({_MOST_REVIEWED_SQL}))"
+LOAD_KEYED_CSV_SQL = "SELECT * FROM product"
