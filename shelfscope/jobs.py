@@ -12,6 +12,7 @@ working folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 
 from shelfscope import schema
 from shelfscope.operators import graph, integrity, keys, lookup
-from shelfscope.plans import export, load, reports, summaries
+from shelfscope.plans import export, load, reports, summaries, upkeep
 from shelfscope.session import scratch_path
 from shelfscope.sources import dump as D
+from shelfscope.sources import tables
 from shelfscope.sources.delimited import write_delimited
 from shelfscope.sources.tables import read_meta_dump, read_store
 
@@ -223,6 +225,11 @@ def two_hop_similar(spark, folder):
     return graph.two_hop_similar(s.product, s.product_similar)
 
 
+def similar_pagerank(spark, folder):
+    s = _store(spark, folder)
+    return graph.similar_pagerank(s.product, s.product_similar)
+
+
 def category_ancestors(spark, folder):
     return graph.category_ancestors(_store(spark, folder).category_hierarchy)
 
@@ -408,6 +415,21 @@ def load_keyed_csv(spark, folder):
     return lookup.load_keyed_csv(spark, f"{work}/csv", schema.PRODUCT, "id", f"{work}/product", ("asin", "title"))
 
 
+def redelivered_changes(spark, folder):
+    _, _, recs = _parsed(spark, folder)
+    return upkeep.redelivered_changes(D.extract_products(recs), _store(spark, folder).product)
+
+
+def repair_store(spark, folder):
+    return upkeep.repair_store(_store(spark, folder), scratch_path(spark, "repaired"))
+
+
+def create_catalog(spark, folder):
+    """A database of its own for each folder, so that the same folder gets the same tables again."""
+    name = "shelfscope_" + hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
+    return tables.create_catalog(spark, name, folder)
+
+
 # Export ------------------------------------------------------------------------
 
 def export_csv(spark, folder):

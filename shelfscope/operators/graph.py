@@ -117,6 +117,51 @@ def category_depth(category: DataFrame, category_hierarchy: DataFrame) -> DataFr
                     F.when(F.col("is_root"), F.lit(0)).otherwise(F.col("up")).cast("int").alias("depth")))
 
 
+def product_links(product: DataFrame, product_similar: DataFrame) -> DataFrame:
+    """Distinct links (source, target) between product ids, self-links left out."""
+    targets = product.where("asin is not null").select(F.col("asin").alias("asin_similar"), F.col("id").alias("target")).distinct()
+    sources = product.select(F.col("id").alias("id_product")).distinct()
+    return (product_similar.select("id_product", "asin_similar").distinct().join(sources, "id_product", "left_semi")
+            .join(targets, "asin_similar").select(F.col("id_product").alias("source"), "target")
+            .where("source <> target").distinct())
+
+
+def similar_pagerank(product: DataFrame, product_similar: DataFrame, damping: float = 0.85, error: float = 0.01,
+                     steps_at_once: int = 4) -> DataFrame:
+    """id_product, in_links and PageRank of every product in the network of similar links.
+
+    Ranks add up to 1, and each is within ``error`` (relative) of the exact solution.
+    The rank of products without links is shared by all alike.  As that raises every
+    rank by the same factor, it is left out while iterating, and the ranks are scaled at the end.
+
+    A step sends each node's latest gain along its links; ranks are the sum of all gains.
+    If the gains of step k are at most error / k of the rank so far, for every node, then all
+    later gains together are at most ``error`` of the rank, as each later step
+    only sends on what earlier steps did.
+    """
+    ensure_checkpoint_dir(product.sparkSession)
+    links = product_links(product, product_similar).checkpoint()
+    out = links.groupBy("source").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    links = links.join(out, "source").checkpoint()
+    in_links = links.groupBy(F.col("target").alias("node")).agg(F.count(F.lit(1)).alias("in_links"))
+    nodes = product.select(F.col("id").alias("node")).distinct().join(in_links, "node", "left")
+    state = nodes.select("node", F.coalesce("in_links", F.lit(0)).cast("long").alias("in_links"),
+                         F.lit(0.0).alias("before"), F.lit(1.0).alias("gain")).checkpoint()
+    steps = 0
+    while True:
+        for _ in range(steps_at_once):
+            sent = (state.where("gain > 0").join(links, F.col("node") == F.col("source"))
+                    .groupBy(F.col("target").alias("node")).agg(F.sum(F.col("gain") * F.col("share")).alias("sent")))
+            state = state.join(sent, "node", "left").select(
+                "node", "in_links", (F.col("before") + F.col("gain")).alias("before"), F.coalesce("sent", F.lit(0.0)).alias("gain"))
+        state, steps = state.checkpoint(), steps + steps_at_once
+        if state.where(F.col("gain") * steps > F.col("before") * error).isEmpty():
+            break
+    rank = F.col("before") + F.col("gain")
+    total = state.agg(F.sum(rank).alias("total"))  # one row
+    return state.join(F.broadcast(total)).select(F.col("node").alias("id_product"), "in_links", (rank / F.col("total")).alias("rank"))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 SIMILAR_IN_DEGREE_SQL = """
 SELECT s.asin_similar, count(DISTINCT s.id_product) AS sources, count(*) AS links,

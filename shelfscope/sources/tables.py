@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,21 +59,33 @@ def read_meta_dump(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "meta_dump")
 
 
-def create_catalog(spark: SparkSession, database: str, base: str) -> None:
-    """Create ``database`` with the six tables over the store folder ``base``, and the summary view.
+def create_catalog(spark: SparkSession, database: str, base: str) -> DataFrame:
+    """Create ``database`` with the six tables over the store folder ``base`` and the summary view, where missing.
 
-    The tables are external Parquet tables with the store's schema, so SQL
-    users can query them by name; the view ``total_avg_reviews`` gives the
+    The tables are external Parquet tables with the store's schema, so SQL users can
+    query them by name, and nothing is copied.  The view ``total_avg_reviews`` gives the
     mean rating and review count per reviewed product.
+
+    Returns one row per table and view: table_name, kind, columns and the rows it
+    gives when read by name.  Another run changes nothing.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, struct in schema.TABLES.items():
-        location = os.path.join(base, f"{name}.parquet")
+        location = os.path.join(base, f"{name}.parquet").replace("'", "\\'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({schema.ddl(struct)}) "
                   f"USING parquet LOCATION '{location}'")
     spark.sql(f"CREATE OR REPLACE VIEW {database}.total_avg_reviews AS "
               f"SELECT id_product, avg(CAST(rating AS DOUBLE)) AS avg_rating, count(1) AS total_reviews "
               f"FROM {database}.review GROUP BY id_product")
+    found = []
+    for entry in spark.catalog.listTables(database):
+        df = spark.table(f"{database}.{entry.name}")
+        kind = "view" if entry.tableType == "VIEW" else "table"
+        if not entry.isTemporary:
+            found.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(entry.name).alias("table_name"), F.lit(kind).alias("kind"),
+                F.lit(",".join(c.lower() for c in df.columns)).alias("columns"), "rows"))
+    return reduce(DataFrame.union, found)
 
 
 def read_catalog_store(spark: SparkSession, database: str) -> Store:
