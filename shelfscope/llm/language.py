@@ -4,8 +4,8 @@ For each language a suffix automaton is built over a sample of labelled text.
 A text is then parsed greedily into the longest phrases that occur in that
 sample.  Text of the same language falls into few long phrases, text of
 another language into many short ones, so the phrase count (times the bits
-that naming a phrase takes, per byte) estimates the cross entropy.  The
-language with the lowest estimate wins.
+that naming a phrase of the largest sample takes, per byte) estimates the cross
+entropy.  The language with the lowest estimate wins.
 
 Phrases end at every ``BLOCK`` bytes for all languages alike, which lets NumPy
 parse thousands of blocks side by side.
@@ -132,7 +132,8 @@ class CrossParser:
             base += len(states)
         self.table = np.concatenate(tables) if tables else np.zeros(0, np.int32)
         self.roots = np.array(roots, np.int32)
-        self.bits = np.array([np.log2(len(part) + 2) for part in data])
+        # One price for all languages: with a price of its own, a tiny sample would make phrases almost free.
+        self.bits = np.log2(max(map(len, data), default=0) + 2)
 
     def entropies(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Estimated bits per byte, one row per text and one column per language."""
