@@ -13,6 +13,8 @@ parse thousands of blocks side by side.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -56,13 +58,20 @@ def training_samples(labelled: DataFrame, texts_per_language: int = 40,
              .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= texts_per_language).drop("_n"))
     texts = (rows.join(F.broadcast(picks), ["lang", "_h"])
              .select("lang", "_h", F.substring("text", 1, chars_per_text).alias("text"))
-             .groupBy("lang", "_h").agg(F.min("text").alias("text")).orderBy("lang", "_h").collect())
-    found: dict[str, list[str]] = {}
-    for r in texts:
-        found.setdefault(r["lang"], []).append(r["text"])
-    judge = CrossParser(tuple((lang, "\n".join(parts[::2])) for lang, parts in found.items()))
-    return tuple((lang, "\n".join(_own_lines(judge, i, "\n".join(parts[1::2] or parts))))
-                 for i, (lang, parts) in enumerate(found.items()))
+             .groupBy("lang", "_h").agg(F.min("text").alias("text")))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, list[str]] = {}
+        for batch in batches:
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+                found.setdefault(lang, []).append(text)
+        judge = CrossParser(tuple((lang, "\n".join(parts[::2])) for lang, parts in found.items()))
+        kept = ["\n".join(_own_lines(judge, i, "\n".join(parts[1::2] or parts))) for i, parts in enumerate(found.values())]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(kept, pa.string())], ["lang", "text"])
+
+    # The sample is small, but its parser is not: one task builds it, not Spark's driver.
+    sample = texts.repartition(1).sortWithinPartitions("lang", "_h").mapInArrow(clean, "lang string, text string")
+    return tuple(sorted((r["lang"], r["text"]) for r in sample.collect()))
 
 
 def _own_lines(judge: CrossParser, language: int, text: str) -> list[str]:
