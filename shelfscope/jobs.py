@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfscope import schema
 from shelfscope.operators import graph, integrity, keys, lookup
-from shelfscope.plans import export, load, reports, summaries, upkeep
+from shelfscope.plans import export, load, recommend, reports, summaries, upkeep
 from shelfscope.session import scratch_path
 from shelfscope.sources import dump as D
 from shelfscope.sources import tables
@@ -424,6 +424,11 @@ def repair_store(spark, folder):
     return upkeep.repair_store(_store(spark, folder), scratch_path(spark, "repaired"))
 
 
+def recommend_products(spark, folder):
+    s = _store(spark, folder)
+    return recommend.recommend_products(s.review, s.product)
+
+
 def create_catalog(spark, folder):
     """A database of its own for each folder, so that the same folder gets the same tables again."""
     name = "shelfscope_" + hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]

@@ -158,8 +158,7 @@ def similar_pagerank(product: DataFrame, product_similar: DataFrame, damping: fl
         if state.where(F.col("gain") * steps > F.col("before") * error).isEmpty():
             break
     rank = F.col("before") + F.col("gain")
-    total = state.agg(F.sum(rank).alias("total"))  # one row
-    return state.join(F.broadcast(total)).select(F.col("node").alias("id_product"), "in_links", (rank / F.col("total")).alias("rank"))
+    return state.select(F.col("node").alias("id_product"), "in_links", (rank / state.agg(F.sum(rank)).scalar()).alias("rank"))
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
