@@ -19,6 +19,7 @@ nothing else.  The pieces around them are then alike, so no part grows with thei
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -268,15 +269,19 @@ def _cut_out(data: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int, int]
     return b"".join([*kept, data[at:]]), removed, runs
 
 
-def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
-    found = [_cut_out(t.as_py().encode(), s.as_py()) for t, s in zip(text, spans)]
+def _packed(texts: pa.Array) -> pa.Array:
+    return pa.array([zlib.compress((text.as_py() or "").encode(), 1) for text in texts], pa.binary())
+
+
+def _cut(packed: pa.Array, spans: pa.Array) -> pa.Array:
+    found = [_cut_out(zlib.decompress(t.as_py()), s.as_py() or []) for t, s in zip(packed, spans)]
     kept, removed, runs = zip(*found) if found else ((), (), ())
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
                                       ["kept", "removed", "runs"])
 
 
 def without_repeated_text(documents: DataFrame) -> DataFrame:
-    """The documents with all their columns and kept (bytes), removed and runs (long), which replace columns so named.
+    """The documents, with kept (bytes), removed and runs (long) for their text; columns so named give way to these.
 
     ``kept`` is the UTF-8 text without each byte that a string of ``LENGTH`` bytes
     covers which also starts in a document with a smaller doc_id.  A cut can fall
@@ -286,15 +291,13 @@ def without_repeated_text(documents: DataFrame) -> DataFrame:
     keep what only they share.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    spans = repeated_spans(documents).select(F.struct("doc_id", "tag").alias("key"), "spans")
-    rows = documents.select(F.struct("*").alias("row"), _key().alias("key")).join(spans, "key", "left")
-    whole = F.struct(F.encode(F.coalesce("row.text", F.lit("")), "UTF-8").alias("kept"),
-                     F.lit(0).cast("long").alias("removed"), F.lit(0).cast("long").alias("runs"))
+    others = [c for c in documents.columns if c not in ("text", "kept", "removed", "runs")]
+    # Texts are compressed on their way to their spans: they are most of what is shuffled.
+    pack = F.arrow_udf(_packed, "binary")
     cut = F.arrow_udf(_cut, "struct<kept: binary, removed: long, runs: long>")
-    touched = rows.where("spans is not null").select("row", cut(F.col("row.text"), F.col("spans")).alias("cut"))
-    rows = touched.union(rows.where("spans is null").select("row", whole))
-    new = ["kept", "removed", "runs"]
-    return rows.select(*[F.col("row")[c].alias(c) for c in documents.columns if c not in new], *[f"cut.{c}" for c in new])
+    spans = repeated_spans(documents).select(F.struct("doc_id", "tag").alias("key"), "spans")
+    rows = documents.select(F.struct(*others).alias("row"), _key().alias("key"), pack("text").alias("packed")).join(spans, "key", "left")
+    return rows.select("row", cut("packed", "spans").alias("cut")).select("row.*", "cut.*")
 
 
 def repeated_text_digests(spark: SparkSession, folder: str) -> DataFrame:

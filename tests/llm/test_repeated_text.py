@@ -29,9 +29,9 @@ def _plain(rows):
 
 def _check(spark, rows):
     found = without_repeated_text(spark.createDataFrame([("clash", *r) for r in rows], SCHEMA)).collect()
-    assert found[0].__fields__ == ["doc_id", "text", "kept", "removed", "runs"]
-    got = sorted((str(r.doc_id), r.text or "", bytes(r.kept), r.removed, r.runs) for r in found)
-    assert got == sorted((str(d), t or "", *e) for (d, t), e in zip(rows, _plain(rows)))
+    assert found[0].__fields__ == ["doc_id", "kept", "removed", "runs"]
+    got = sorted((str(r.doc_id), bytes(r.kept), r.removed, r.runs) for r in found)
+    assert got == sorted((str(d), *e) for (d, t), e in zip(rows, _plain(rows)))
 
 
 def test_repeats_equal_a_look_at_every_string(spark):
