@@ -87,7 +87,10 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         return _earlier_with_batch(spark, out_dir, name, batch_id, struct).drop("batch")
 
     # File numbers are unique across batches: the batch id, then the file's rank inside it.
-    ranks = keys.file_ranks(batch).withColumn("file_no", F.col("file_no") + F.lit(batch_id << FILES_PER_BATCH_BITS))
+    most = 1 << FILES_PER_BATCH_BITS
+    too_many = F.raise_error(F.lit(f"a batch may hold {most} files; lower max_files_per_trigger")).cast("long")
+    ranks = keys.file_ranks(batch).withColumn(
+        "file_no", F.when(F.col("file_no") < most, F.col("file_no") + F.lit(batch_id * most)).otherwise(too_many))
     t = load.parse_tables(batch, ranks=ranks).persist()
     candidates = None
     try:

@@ -5,10 +5,9 @@ import uuid
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shelfscope import jobs, schema
-from shelfscope.operators import graph
+from shelfscope.operators import graph, keys
 from shelfscope.plans import upkeep
 from shelfscope.sources import delimited
 from shelfscope.sources.tables import create_catalog, read_store, read_table
@@ -110,3 +109,14 @@ def test_pagerank_equals_a_dense_solution(spark):
     assert len(found) == n and all(abs(found[i]["rank"] / exact[i] - 1) < 0.01 for i in range(n))
     assert [found[i].in_links for i in range(n)] == links.sum(axis=1).tolist()
     assert graph.similar_pagerank(product.limit(0), similar).isEmpty()
+
+
+def test_ids_never_repeat_silently(spark):
+    def ids(rows):
+        return [r[0] for r in spark.createDataFrame(rows, "f long, n long, p long").select(keys.packed_id("f", "n", "p")).collect()]
+
+    corners = [(f, n, p) for f in (0, 2048 << 6, (1 << keys.FILE_BITS) - 1) for n in (1, (1 << keys.LINE_BITS) - 1) for p in (0, (1 << keys.POS_BITS) - 1)]
+    assert len(set(ids(corners))) == len(corners) and min(ids(corners)) > 0
+    for outside in [(1 << keys.FILE_BITS, 1, 0), (0, 1 << keys.LINE_BITS, 0), (0, 1, 1 << keys.POS_BITS)]:
+        with pytest.raises(Exception, match="no unique id is left"):
+            ids([outside])
