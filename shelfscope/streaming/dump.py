@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from shelfscope import schema
 from shelfscope.operators import keys
 from shelfscope.plans import load
+from shelfscope.session import path_exists
 from shelfscope.sources import dump as D
 from shelfscope.sources.tables import Store, conform
 
@@ -50,17 +51,11 @@ def _earlier_with_batch(spark, out_dir, name, batch_id, struct) -> DataFrame:
     """Rows written by batches before ``batch_id`` (none when nothing was written yet)."""
     full = T.StructType(list(struct.fields) + [T.StructField("batch", T.LongType())])
     path = os.path.join(out_dir, name)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path).where(F.col("batch") < batch_id)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 PENDING = T.StructType([
     T.StructField("id_product", T.LongType()),
     T.StructField("asin_similar", T.StringType()),

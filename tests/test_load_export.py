@@ -77,6 +77,32 @@ def test_append_dump_skips_stored_keys(spark, workdir):
     assert len(ids) == len(set(ids))
 
 
+def test_an_interrupted_append_can_be_repeated(spark, workdir, monkeypatch):
+    load.copy_store(tables.store(spark), workdir)
+    reviews = read_store(spark, workdir).review.count()
+    md, rows = _rows(spark, HANDMADE)
+    write = load.write_table
+
+    def stop_after_reviews(df, base, name, mode="overwrite"):
+        if name == "product_similar":
+            raise RuntimeError("the job was stopped")
+        write(df, base, name, mode)
+
+    monkeypatch.setattr(load, "write_table", stop_after_reviews)
+    with pytest.raises(RuntimeError, match="stopped"):
+        load.append_dump(md, workdir, batch="monday")
+    monkeypatch.setattr(load, "write_table", write)
+    new = len(model(rows)["reviews"])
+    again = {r["table_name"]: r["appended"] for r in load.append_dump(md, workdir, batch="monday").collect()}
+    assert again["review"] == 0 and again["product"] == 0 and again["product_similar"] > 0
+    assert read_store(spark, workdir).review.count() == reviews + new
+    assert {r["appended"] for r in load.append_dump(md, workdir, batch="monday").collect()} == {0}
+    # Another delivery of the same reviews is added, with ids of its own.
+    load.append_dump(md, workdir, batch="tuesday")
+    ids = [r.id for r in read_store(spark, workdir).review.select("id").collect()]
+    assert len(ids) == len(set(ids)) == reviews + 2 * new
+
+
 def test_export_csv_format(spark, workdir):
     # Made-up values covering quoting, blanks, NULL, empty text and a line break.
     df = spark.createDataFrame(
