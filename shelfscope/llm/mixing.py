@@ -120,13 +120,15 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     Documents stay whole; the one at a source's cut is taken if at least half of it fits.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    rows = sized(documents)
+    # All columns travel in one, so that none can clash with those worked with here.
+    whole = F.struct(*documents.columns).alias("_document")
+    rows = sized(documents.select("doc_id", "source", "text", whole))
     thin = rows.select(*SOURCE, "doc_id", "_size", "_key").checkpoint()
     last = (F.when(_place() < F.col("_cut"), 1).when(_place() == F.col("_cut"), (2 * F.col("_part") >= F.col("_size")).cast("int"))
             .otherwise(0))
     times = (F.col("_epochs") + last).cast("int")
     return (rows.join(source_cuts(thin, weights, share, most), SOURCE)
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times))).select(*documents.columns))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times))).select("_document.*"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

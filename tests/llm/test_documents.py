@@ -191,3 +191,11 @@ def test_a_worker_holds_one_model_until_freed():
     free_model()
     worker_model(build, "a")
     assert built == ["a", "b", "a", "a"]
+
+
+def test_the_mix_keeps_columns_whatever_their_names(spark):
+    rows = [(i, "s", "a few words", i, "x", None) for i in range(6)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string, _size int, _key string, _copy int")
+    mixed = mixing.mixed_documents(documents)
+    assert mixed.columns == documents.columns
+    assert set(map(tuple, mixed.collect())) <= set(rows) and mixed.count() == 9
