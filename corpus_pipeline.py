@@ -20,8 +20,10 @@ from shelfscope.session import scratch_path
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sets ``lang`` to the language found in the text.  Documents without any (null, or no letter) go."""
-    found = docs.withColumn("_found", language.language_of(F.col("text"), language.training_samples(docs)))
-    return found.withColumn("lang", F.col("_found.lang")).where(F.col("lang") != language.UNKNOWN).select(docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("document"),
+                        language.language_of(F.col("text"), language.training_samples(docs)).alias("found"))
+    return found.where(F.col("found.lang") != language.UNKNOWN).select(
+        [F.col("found.lang" if c == "lang" else f"document.{c}").alias(c) for c in docs.columns])
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
