@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope import schema
-from shelfscope.operators import graph, integrity, keys, lookup
-from shelfscope.plans import export, load, recommend, reports, summaries, upkeep
+from shelfscope.operators import communities, graph, integrity, keys, lookup
+from shelfscope.plans import affinity, export, load, recommend, reports, summaries, upkeep
 from shelfscope.session import scratch_path
 from shelfscope.sources import dump as D
 from shelfscope.sources import tables
@@ -424,6 +424,24 @@ def repair_store(spark, folder):
     return upkeep.repair_store(_store(spark, folder), scratch_path(spark, "repaired"))
 
 
+def refresh_store(spark, folder):
+    """The stored tables as they are once the dump's products have replaced theirs."""
+    return upkeep.refresh_store(read_meta_dump(spark, folder), _store(spark, folder), scratch_path(spark, "refreshed"))
+
+
+def review_bursts(spark, folder):
+    return summaries.review_bursts(_store(spark, folder).review)
+
+
+def also_reviewed_products(spark, folder):
+    return affinity.also_reviewed_products(_store(spark, folder).review)
+
+
+def product_communities(spark, folder):
+    s = _store(spark, folder)
+    return communities.product_communities(s.product, s.product_similar)
+
+
 def recommend_products(spark, folder):
     s = _store(spark, folder)
     return recommend.recommend_products(s.review, s.product)

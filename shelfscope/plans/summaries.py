@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import helpful_ratio, month_start, rating_parts, ratio_parts
+from shelfscope.functions.columns import helpful_ratio, mean_of, month_start, rating_parts, ratio_parts
 from shelfscope.operators.skew import split_join
 
 
@@ -275,6 +275,27 @@ def similar_rank_gap(product: DataFrame, product_similar: DataFrame) -> DataFram
         F.count(F.when(F.col("dst_rank") < F.col("src_rank"), 1)).alias("better"),
         F.avg(gap).alias("avg_gap"))
 
+def review_bursts(review: DataFrame, days: int = 7) -> DataFrame:
+    """Per product, the ``days`` days in a row with the most reviews, and the mean ratings in and outside them.
+
+    A period begins on a day with a review; of equally busy ones the earliest counts.  Reviews
+    are first added up per day, so a product brings at most one row per calendar day to its window.
+    Reviews without a date count in the totals only.
+    """
+    daily = review.groupBy("id_product", "data").agg(F.count(F.lit(1)).alias("n"), *rating_parts())
+    day = F.datediff("data", F.lit("1970-01-01"))
+    period = Window.partitionBy("id_product").orderBy(day).rangeBetween(0, days - 1)
+    sums = daily.select("id_product", "data", "n", "rating_sum", "rating_n", *[
+        F.when(F.col("data").isNotNull(), F.sum(c).over(period)).alias(f"in_{c}") for c in ("n", "rating_sum", "rating_n")])
+    best = F.max_by(F.struct("data", "in_n", "in_rating_sum", "in_rating_n"), F.struct("in_n", -day))
+    totals = (sums.groupBy("id_product").agg(best.alias("b"), *[F.sum(c).alias(c) for c in ("n", "rating_sum", "rating_n")])
+              .select("id_product", "b.*", "n", (F.col("rating_sum") - F.coalesce("b.in_rating_sum", F.lit(0))).alias("out_rating_sum"),
+                      (F.col("rating_n") - F.coalesce("b.in_rating_n", F.lit(0))).alias("out_rating_n")))
+    return totals.select("id_product", F.col("data").alias("first_day"), F.coalesce("in_n", F.lit(0)).cast("long").alias("reviews"),
+                         F.col("n").alias("total_reviews"), mean_of("in_rating_sum", "in_rating_n").alias("avg_rating"),
+                         mean_of("out_rating_sum", "out_rating_n").alias("other_avg_rating"))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 _RATIO = "CASE WHEN votes <> 0 THEN helpful::DOUBLE / votes END"
 
@@ -411,3 +432,17 @@ JOIN product p2 ON p2.asin = s.asin_similar
 WHERE p1.salesrank IS NOT NULL AND p2.salesrank IS NOT NULL
 GROUP BY p1.grupo
 """
+
+REVIEW_BURSTS_SQL = """
+WITH starts AS (SELECT DISTINCT id_product, data FROM review),
+periods AS (
+  SELECT s.id_product, s.data, count(*) AS reviews FROM starts s
+  JOIN review r ON r.id_product = s.id_product AND r.data BETWEEN s.data AND s.data + 6
+  GROUP BY s.id_product, s.data
+  QUALIFY row_number() OVER (PARTITION BY s.id_product ORDER BY count(*) DESC, s.data) = 1)
+SELECT p.id_product, p.data AS first_day, p.reviews, count(*) AS total_reviews,
+       avg(r.rating) FILTER (WHERE r.data BETWEEN p.data AND p.data + 6) AS avg_rating,
+       avg(r.rating) FILTER (WHERE r.data NOT BETWEEN p.data AND p.data + 6) AS other_avg_rating
+FROM periods p JOIN review r ON r.id_product = p.id_product
+GROUP BY p.id_product, p.data, p.reviews
+"""

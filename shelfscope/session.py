@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library relies on: adaptive execution to size
 # shuffles and split skewed join partitions at run time, UTC dates, strict casts, and no UI.
@@ -63,6 +63,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back: unlike ``checkpoint()``, it is computed
+    once, and leaves nothing of its plan for the optimiser to carry through a loop."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can open."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

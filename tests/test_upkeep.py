@@ -12,6 +12,7 @@ from shelfscope.plans import upkeep
 from shelfscope.sources import delimited
 from shelfscope.sources.tables import create_catalog, read_store, read_table
 from tests.tables import PRODUCT, REVIEW, store
+from tests.test_dump import _rows as line_table
 
 
 def _rows(df):
@@ -56,6 +57,36 @@ def test_changes_are_those_no_stored_row_holds(spark):
     assert rows[3, "active", "false"] == "true" and rows[2, "title", ""] is None and rows[1, "title", "old "] in ("old", "older")
 
 
+def test_refresh_replaces_delivered_products(spark, workdir):
+    review = b"    2005-1-2  cutomer: %s  rating: 5  votes:   1  helpful:   1"
+    path = b"   |Books[10]|New[77]"
+    md, _ = line_table(spark, {
+        "a.txt": [b"Id: 1", b"ASIN: 0000000001", b"  title: superseded", b"  categories: 1", b"   |Books[10]|Old[66]",
+                  b"  reviews: total: 1  downloaded: 1  avg rating: 5", review % b"GONE",
+                  b"Id: 5", b"ASIN: 0000000055", b"  discontinued product"],
+        "b.txt": [b"Id: 1", b"ASIN: 0000000001", b"  title: new", b"  similar: 3  0000000055  0000000005  0000000002", b"  categories: 1", path,
+                  b"  reviews: total: 2  downloaded: 2  avg rating: 5", review % b"NEW", review % b"NEW",
+                  b"Id: 90", b"ASIN: 0000000090", b"  reviews: total: 0  downloaded: 0  avg rating: 0",
+                  b"Id: 2", b"ASIN: 0000000002", b"  title: cut off"]})
+    s = store(spark)
+    counts = {tuple(r) for r in upkeep.refresh_store(md, s, workdir).collect()}
+    # Products 1 (stored twice) and 5 give way, 90 is new, and the record of 2 is incomplete.
+    assert counts == {("product", 3, 3, 8), ("category", 0, 1, 6), ("review", 9, 2, 6), ("product_similar", 3, 2, 7),
+                      ("category_hierarchy", 0, 1, 6), ("category_product", 4, 2, 5)}
+    new = read_store(spark, workdir)
+    assert _rows(new.product.where("id in (1, 5, 90)")) == [
+        (1, "0000000001", "new", None, None, True), (5, "0000000055", None, None, None, False), (90, "0000000090", None, None, None, True)]
+    assert {r.asin_similar for r in new.product_similar.where("id_product = 1").collect()} == {"0000000055", "0000000002"}
+    assert [r.id_custumer for r in new.review.where("id_product in (1, 5)").collect()] == ["NEW", "NEW"]
+    assert _rows(new.review.where("id_product not in (1, 5)")) == sorted([r for r in REVIEW if r[1] not in (1, 5)], key=str)
+    assert [r.id for r in spark.read.parquet(f"{workdir}/quarantine/records.parquet").collect()] == [2]
+    for name in ("review", "product_similar", "category_hierarchy", "category_product"):
+        assert new.table(name).select("id").distinct().count() == new.table(name).count()
+    again = {tuple(r) for r in upkeep.refresh_store(md, new, f"{workdir}/again").collect()}
+    assert again == {("product", 3, 3, 8), ("category", 0, 0, 6), ("review", 2, 2, 6), ("product_similar", 2, 2, 7),
+                     ("category_hierarchy", 0, 0, 6), ("category_product", 2, 2, 5)}
+
+
 def test_catalog_is_the_same_after_a_second_run(spark, data_dir):
     name, folder = "shelfscope_test_" + uuid.uuid4().hex[:8], os.path.join(data_dir, "odd")
     first = _rows(create_catalog(spark, name, folder))
