@@ -192,7 +192,8 @@ def prefix_trie(turns: DataFrame) -> DataFrame:
     own, number = F.col("first") == F.col("conv_id"), lambda c: F.when(c, 1).otherwise(0).cast("long")
     rows = rows.withColumns({"own": own, "n_children": number(own), "n_leaves": number(own & (F.col("n_convs") == F.col("n_ends"))),
                              "saved_tokens": F.when(own, (F.col("n_convs") - 1) * F.col("words")).otherwise(F.lit(0).cast("long"))})
-    sums = (rows.where("depth > 0").sortWithinPartitions("conv_id", F.desc("depth")).select("node", "parent", "depth", *SUMS)
+    # Sums pass from a node to its parent's row, so a conversation's rows must lie in one partition.
+    sums = (rows.where("depth > 0").repartition("conv_id").sortWithinPartitions("conv_id", F.desc("depth")).select("node", "parent", "depth", *SUMS)
             .mapInArrow(shard_sums, "node binary, " + ", ".join(f"{c} long" for c in SUMS)))
     facts = rows.where("own").select("node", *FACTS)
     ends = (paths.where("ends").select("node", "conv_id").repartition("node").sortWithinPartitions("node", "conv_id")

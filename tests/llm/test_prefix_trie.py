@@ -44,6 +44,19 @@ def test_trie_of_odd_conversations(spark):
     assert set(found) == _plain({c: tuple(v) for c, v in turns.items()})
 
 
+def test_trie_over_many_partitions(spark):
+    random.seed(7)
+    turns = {c: tuple((random.choice("ub"), random.choice(["yes", "no no"])) for _ in range(random.randint(0, 8))) for c in range(80)}
+    rows = [(i, c, r, t, None) for c, v in turns.items() for i, (r, t) in enumerate(v)] + [(None, c, None, None, None) for c in turns]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = _found(prefix_trie(spark.createDataFrame(rows, SCHEMA)))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(found) == len(set(found))
+    assert set(found) == _plain(turns)
+
+
 def test_trie_of_nothing(spark):
     assert not _found(prefix_trie(spark.createDataFrame([], SCHEMA)))
     only = prefix_trie(spark.createDataFrame([(None, 9, None, None, None)], SCHEMA))
