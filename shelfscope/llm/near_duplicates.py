@@ -3,8 +3,9 @@
 1. Texts become sets of hashed word shingles.  Equal sets are one node, so any
    number of exact copies costs no more than one text.
 2. Nodes that share a band of their MinHash signatures are candidates.  Each is
-   first paired with one node, that which is the least of most of its buckets.  Members
-   that this leaves unconnected are then compared with all others of their bucket, block by block.
+   first paired with the other node of its buckets of two, and with the node that is the least of
+   most of its buckets.  Members of larger buckets that this leaves unconnected are then
+   compared with all others of their bucket, block by block.
 3. Signatures of a pair are compared batch by batch.  The pair is dropped as soon
    as the posterior probability of reaching the threshold falls below
    ``MISS``.  What remains joins nodes into families.
@@ -116,11 +117,13 @@ def candidate_pairs(nodes: DataFrame, bands: DataFrame, percent: int, block_node
     ``bands`` has rows (node, key), repeated for copies.
     """
     rows = bands.groupBy("key", "node").agg(F.lit(1).alias("_one")).drop("_one")
-    buckets = (rows.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("_top"))
-               .where("b < _top").drop("_top"))
+    buckets = rows.groupBy("key").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = rows.join(buckets, "key").checkpoint()
-    often = shared.where("node <> b").groupBy("node", "b").agg(F.count(F.lit(1)).alias("n"))
-    pairs = often.groupBy(F.col("node").alias("a")).agg(F.max(F.struct("n", "b"))["b"].alias("b"))
+    often = (shared.where("node <> b").groupBy(F.col("node").alias("a"), "b")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("least")))
+    # One pair of each node, and every pair that has a bucket to itself: larger buckets are looked at again.
+    pairs = often.groupBy("a").agg(F.max(F.struct("n", "b"))["b"].alias("b"))
+    pairs = pairs.union(often.where("least = 2").select("a", "b")).distinct()
     sides = [nodes.select(F.col("node").alias(c), F.col("signature").alias(f"_{c}")) for c in "ab"]
     both = pairs.join(sides[0], "a").join(sides[1], "b")
     near = both.where(_may_match(F.col("_a"), F.col("_b"), percent)).select("a", "b").checkpoint()

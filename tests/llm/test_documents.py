@@ -76,6 +76,14 @@ def test_like_texts_meet_in_a_bucket_whose_least_node_differs(spark, block):
     assert {frozenset(p) for p in pairs} == {frozenset((1, 2)), frozenset((3, 4))}
 
 
+def test_a_text_is_paired_in_each_of_its_buckets_of_two(spark):
+    signature = bytes(np.arange(HASHES, dtype=np.uint16).tobytes())
+    nodes = spark.createDataFrame([(i, signature) for i in range(4)], "node long, signature binary")
+    bands = spark.createDataFrame([(3, 7), (0, 7), (3, 8), (1, 8), (3, 9), (2, 9), (2, 10), (3, 10)], "node long, key long")
+    pairs = near_duplicates.candidate_pairs(nodes, bands, 80).collect()
+    assert {frozenset(p) for p in pairs} == {frozenset((3, i)) for i in range(3)}
+
+
 def test_language_of_held_out_documents(sample):
     learned = language.training_samples(sample.where(~language.held_out(F.col("doc_id"))))
     found = sample.where(language.held_out(F.col("doc_id"))).select("lang", language.language_of(F.col("text"), learned).alias("f"))
