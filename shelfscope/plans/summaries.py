@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import helpful_ratio, mean_of, month_start, rating_parts, ratio_parts
-from shelfscope.operators.skew import split_join
+from shelfscope.operators.skew import dealt, split_join
 
 
 def _product_groups(product: DataFrame) -> DataFrame:
@@ -83,7 +83,8 @@ def reviewer_activity(review: DataFrame) -> DataFrame:
 
 def repeat_reviewers(review: DataFrame) -> DataFrame:
     """(customer, product) pairs with two or more reviews; NULL customers left out."""
-    return (review.where(F.col("id_custumer").isNotNull())
+    known = review.where(F.col("id_custumer").isNotNull()).select("id_custumer", "id_product", "data")
+    return (dealt(known, "id_custumer", "id_product", size=review.count())
             .groupBy("id_custumer", "id_product").agg(
                 F.count(F.lit(1)).alias("reviews"),
                 F.countDistinct("data").alias("days"),
