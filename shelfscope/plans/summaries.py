@@ -104,12 +104,16 @@ def daily_rating_by_group(product: DataFrame, review: DataFrame) -> DataFrame:
 
 def monthly_review_counts(product: DataFrame, review: DataFrame) -> DataFrame:
     """Per product group and calendar month: review rows, distinct customers, mean rating."""
-    per_month = review.groupBy("id_product", month_start().alias("month"), "id_custumer").agg(
+    size = review.count()
+    rows = review.select("id_product", month_start().alias("month"), "id_custumer", "rating")
+    per_month = dealt(rows, "id_product", "month", "id_custumer", size=size).groupBy("id_product", "month", "id_custumer").agg(
         F.count(F.lit(1)).alias("rows"), *rating_parts())
     joined = split_join(per_month, _product_groups(product), "id_product")
-    return joined.groupBy("grupo", "month").agg(
+    sums = [F.sum(c).alias(c) for c in ("rows", "rating_sum", "rating_n")]
+    per_customer = dealt(joined, "grupo", "month", "id_custumer", size=size).groupBy("grupo", "month", "id_custumer").agg(*sums)
+    return per_customer.groupBy("grupo", "month").agg(
         F.sum("rows").alias("reviews"),
-        F.countDistinct("id_custumer").alias("customers"),
+        F.count("id_custumer").alias("customers"),
         mean_of_sums("rating_sum", "rating_n").alias("avg_rating"))
 
 
