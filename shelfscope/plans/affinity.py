@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfscope.session import saved
 
 PAIRED_AT_ONCE = 1000  # products of one customer that one task pairs with the others
+SKETCH_WORDS = 8  # 64-bit words of the sketch of a product's customers
 
 
 def also_reviewed_products(review: DataFrame) -> DataFrame:
@@ -27,10 +28,12 @@ def also_reviewed_products(review: DataFrame) -> DataFrame:
     Repeated reviews count once, and ratings don't matter.  Reviews without a customer are left out.
     """
     enough = 1 - 1e-6  # what rounds to 1, and a little less
-    reviewed = review.where("id_custumer is not null").select("id_custumer", "id_product").distinct()
-    counts = reviewed.groupBy("id_custumer").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # One shuffle by customer serves all three steps.  From then on a number stands for the customer's text.
+    reviewed = review.where("id_custumer is not null").select("id_custumer", "id_product").repartition("id_custumer").distinct()
+    counts = saved(reviewed.groupBy("id_custumer").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                   .withColumn("customer", F.monotonically_increasing_id()), "customers")
     gives = 1 / (F.col("n") - 1)
-    reviewed = saved(reviewed.join(counts, "id_custumer"), "reviewed")
+    reviewed = saved(reviewed.join(counts, "id_custumer").select("customer", "id_product", "n"), "reviewed")
 
     # One row per product and customer size; ``reach`` is the size at which the total gets to 1.
     sizes = reviewed.groupBy("id_product", "n").agg((F.count(F.lit(1)) * gives).alias("given"))
@@ -42,17 +45,24 @@ def also_reviewed_products(review: DataFrame) -> DataFrame:
     # Customers of many products are paired block by block, in as many tasks.
     blocks = F.ceil(F.col("n") / PAIRED_AT_ONCE).cast("int")
     near = rows.where("n <= reach")
-    one = near.select("id_custumer", F.pmod(F.xxhash64("id_product"), blocks).cast("int").alias("block"), gives.alias("given"),
+    one = near.select("customer", F.pmod(F.xxhash64("id_product"), blocks).cast("int").alias("block"), gives.alias("given"),
                       F.struct("reach", F.col("id_product").alias("id"), "rest").alias("a"))
-    other = near.select("id_custumer", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+    other = near.select("customer", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
                         F.struct("reach", F.col("id_product").alias("id"), "rest").alias("b"))
     # ``low`` is the product of a pair with the lower reach.  What the pair still lacks comes from low's customers above it.
-    pairs = saved(one.join(other, ["id_custumer", "block"]).where("a < b")
+    pairs = saved(one.join(other, ["customer", "block"]).where("a < b")
                   .groupBy(F.col("a.id").alias("low"), F.col("b.id").alias("high"), F.col("a.rest").alias("rest")).agg(F.sum("given").alias("given"))
                   .where(F.col("given") + F.col("rest") >= enough).select("low", "high", "given"), "pairs")
-    above = rows.where("n > reach").select(F.col("id_product").alias("low"), "id_custumer", gives.alias("given"))
-    lacking = (pairs.select("low", "high").join(above, "low")
-               .join(reviewed.select("id_custumer", F.col("id_product").alias("high")), ["id_custumer", "high"], "left_semi")
+    above = rows.where("n > reach").select(F.col("id_product").alias("low"), "customer")
+    # A product's sketch has the bit of each of its customers set.  Most customers who didn't review
+    # ``high`` fail it, and needn't be shuffled; the join with the reviews then decides.
+    word = F.pmod(F.hash("customer"), F.lit(SKETCH_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64("customer"), F.lit(64)).cast("int"))
+    sketches = reviewed.groupBy(F.col("id_product").alias("high")).agg(
+        F.array(*[F.bit_or(F.when(word == i, bit).otherwise(F.lit(0))) for i in range(SKETCH_WORDS)]).alias("sketch"))
+    lacking = (pairs.select("low", "high").join(sketches, "high").join(above, "low")
+               .where(F.get("sketch", word).bitwiseAND(bit) != 0).select("low", "high", "customer")
+               .join(reviewed.select("customer", F.col("id_product").alias("high"), gives.alias("given")), ["customer", "high"])
                .select("low", "high", "given"))
     return (pairs.union(lacking).groupBy(F.least("low", "high").alias("id_a"), F.greatest("low", "high").alias("id_b"))
             .agg(F.round(F.sum("given"), 6).alias("strength")).where("strength >= 1"))
