@@ -38,10 +38,15 @@ from shelfscope.sources import dump as D
 from shelfscope.sources.tables import Store, conform
 
 FILES_PER_BATCH_BITS = 6
+FILES_PER_BATCH = 1 << FILES_PER_BATCH_BITS
 
 
-def dump_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of raw dump lines from the Parquet files arriving in ``source_dir``."""
+def dump_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of raw dump lines from the Parquet files arriving in ``source_dir``.
+
+    Files that wait together are parsed together, as a batch costs about the same for one small
+    file as for many.  The checkpoint still lists every file that was taken.
+    """
     return (spark.readStream.schema(schema.META_DUMP)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(source_dir))
@@ -82,10 +87,9 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         return _earlier_with_batch(spark, out_dir, name, batch_id, struct).drop("batch")
 
     # File numbers are unique across batches: the batch id, then the file's rank inside it.
-    most = 1 << FILES_PER_BATCH_BITS
-    too_many = F.raise_error(F.lit(f"a batch may hold {most} files; lower max_files_per_trigger")).cast("long")
+    too_many = F.raise_error(F.lit(f"a batch may hold {FILES_PER_BATCH} files; lower max_files_per_trigger")).cast("long")
     ranks = keys.file_ranks(batch).withColumn(
-        "file_no", F.when(F.col("file_no") < most, F.col("file_no") + F.lit(batch_id * most)).otherwise(too_many))
+        "file_no", F.when(F.col("file_no") < FILES_PER_BATCH, F.col("file_no") + F.lit(batch_id * FILES_PER_BATCH)).otherwise(too_many))
     t = load.parse_tables(batch, ranks=ranks).persist()
     candidates = None
     try:
