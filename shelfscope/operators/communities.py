@@ -21,16 +21,18 @@ def _moved(nodes: DataFrame, links: DataFrame, total: float, turn: int) -> DataF
 
     Even turns only offer lower labels and odd turns higher ones, so that neighbours can't swap theirs.
     """
-    near = (links.where("node <> near").join(nodes.select(F.col("node").alias("near"), "label"), "near").select("node", "label", "weight")
-            .union(nodes.select("node", "label", F.lit(0.0))).groupBy("node", "label").agg(F.sum("weight").alias("weight")))
-    sizes = nodes.groupBy("label").agg(F.sum("degree").alias("size"))
+    sized = nodes.join(nodes.groupBy("label").agg(F.sum("degree").alias("size")), "label").select("node", "label", "size")
+    # Sizes travel with the labels, and all that follows is grouped by node, so that links are shuffled only twice.
+    near = (links.where("node <> near").join(sized.withColumnRenamed("node", "near"), "near").select("node", "label", "size", "weight")
+            .union(sized.withColumn("weight", F.lit(0.0))).repartition("node")
+            .groupBy("node", "label", "size").agg(F.sum("weight").alias("weight")))
     own = nodes.select("node", F.col("label").alias("own"), "degree")
     stays = F.col("label") == F.col("own")
     by_chance = F.col("degree") * (F.col("size") - F.when(stays, F.col("degree")).otherwise(0)) / total
     # Ties go to the present label, then to the lowest.
     best = F.max_by("label", F.struct(F.round(F.col("weight") - by_chance, 9), stays, -F.col("label")))
     offered = stays | ((F.col("label") < F.col("own")) == F.lit(turn % 2 == 0))
-    chosen = near.join(own, "node").where(offered).join(sizes, "label").groupBy("node").agg(best.alias("chosen"))
+    chosen = near.join(own, "node").where(offered).groupBy("node").agg(best.alias("chosen"))
     return nodes.join(chosen, "node", "left").select("node", F.coalesce("chosen", "label").alias("label"), "degree")
 
 
