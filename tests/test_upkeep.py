@@ -9,7 +9,9 @@ import pytest
 from shelfscope import jobs, schema
 from shelfscope.operators import graph, keys
 from shelfscope.plans import upkeep
+from shelfscope.plans.load import tables_of
 from shelfscope.sources import delimited
+from shelfscope.sources import dump as D
 from shelfscope.sources.tables import create_catalog, read_store, read_table
 from tests.tables import PRODUCT, REVIEW, store
 from tests.test_dump import _rows as line_table
@@ -87,6 +89,14 @@ def test_refresh_replaces_delivered_products(spark, workdir):
                      ("category_hierarchy", 0, 0, 6), ("category_product", 2, 2, 5)}
 
 
+def test_records_are_not_built_twice(spark):
+    md, _ = line_table(spark, {"a.txt": [b"Id: 1", b"ASIN: 0000000001", b"  discontinued product", b"Id: 2", b"ASIN: 0000000002", b"  discontinued product"]})
+    parsed = D.parse_dump(md)
+    records = D.records(parsed).where("id = 2")
+    tables = tables_of(parsed, keys.file_ranks(md), records)
+    assert tables.records is records and [r.id for r in tables.products.collect()] == [2]
+
+
 def test_catalog_is_the_same_after_a_second_run(spark, data_dir):
     name, folder = "shelfscope_test_" + uuid.uuid4().hex[:8], os.path.join(data_dir, "odd")
     first = _rows(create_catalog(spark, name, folder))
