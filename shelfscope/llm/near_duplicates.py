@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from shelfscope.llm.components import components
 from shelfscope.llm.shingles import HASHES, band_keys, shingle_sets, signature
 from shelfscope.llm.texts import WORD, free_model, read_documents
-from shelfscope.session import ensure_checkpoint_dir
+from shelfscope.session import ensure_checkpoint_dir, freeing_shuffles
 
 MISS = 1e-6  # accepted probability of dropping a pair that reaches the threshold
 BATCH = 48  # signature entries compared at a time
@@ -75,7 +75,7 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def sketches(documents: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, node (a hash of the shingle set; null without words), signature and band keys.
+    """doc_id, n_shingles, node (a hash of the shingle set; null without words) and signature.
 
     Documents without a doc_id are known by their text's hash (``text_hash``, else null).
     """
@@ -86,17 +86,26 @@ def sketches(documents: DataFrame, size: int) -> DataFrame:
             sets = [(len(s), _node(s) if len(s) else None, signature(s)) for s in shingle_sets(batch.column(1), size)]
             if not sets:
                 continue
-            signatures = np.stack([s for _, _, s in sets])
-            keys = band_keys(signatures)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([n for n, _, _ in sets], pa.int64()), pa.array([k for _, k, _ in sets], pa.int64()),
-                pa.array([s.tobytes() for s in signatures], pa.binary()),
-                pa.array(list(keys), pa.list_(pa.int64())), batch.column(2)],
-                ["doc_id", "n_shingles", "node", "signature", "bands", "text_hash"])
+                pa.array([s.tobytes() for _, _, s in sets], pa.binary()), batch.column(2)],
+                ["doc_id", "n_shingles", "node", "signature", "text_hash"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                             F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_hash"))
-    return rows.mapInArrow(sketch, "doc_id long, n_shingles long, node long, signature binary, bands array<long>, text_hash long")
+    return rows.mapInArrow(sketch, "doc_id long, n_shingles long, node long, signature binary, text_hash long")
+
+
+def band_rows(nodes: DataFrame) -> DataFrame:
+    """A row (node, key) for each band of the nodes' signatures."""
+
+    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            keys = band_keys(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, HASHES))
+            node = np.repeat(batch.column(0).to_numpy(), keys.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(keys.ravel())], ["node", "key"])
+
+    return nodes.select("node", "signature").mapInArrow(bands, "node long, key long")
 
 
 def _may_match(a: Column, b: Column, percent: int) -> Column:
@@ -114,11 +123,10 @@ def _may_match(a: Column, b: Column, percent: int) -> Column:
 def candidate_pairs(nodes: DataFrame, bands: DataFrame, percent: int, block_nodes: int = BLOCK_NODES) -> DataFrame:
     """Pairs (a, b) that connect nodes as all pairs would that share a band and whose signatures allow the similarity.
 
-    ``bands`` has rows (node, key), repeated for copies.
+    ``bands`` has a row (node, key) for each band of a node.
     """
-    rows = bands.groupBy("key", "node").agg(F.lit(1).alias("_one")).drop("_one")
-    buckets = rows.groupBy("key").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = rows.join(buckets, "key").checkpoint()
+    buckets = bands.groupBy("key").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = bands.join(buckets, "key").checkpoint()
     often = (shared.where("node <> b").groupBy(F.col("node").alias("a"), "b")
              .agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("least")))
     # One pair of each node, and every pair that has a bucket to itself: larger buckets are looked at again.
@@ -236,7 +244,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80,
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents that ``near_duplicates`` keeps, with all their columns."""
-    kept = _judged(documents).where("kept").select("doc_id", "text_hash").distinct().checkpoint()
+    judged = _judged(documents)
+    with freeing_shuffles(documents.sparkSession):
+        kept = judged.where("kept").select("doc_id", "text_hash").distinct().checkpoint()
     named = documents.join(kept.where("doc_id is not null").select("doc_id"), "doc_id", "left_semi")
     # Of equal texts without a doc_id one stays, but texts without words aren't copies of each other.
     copy = F.when(F.col("text").rlike(WORD), F.lit(-1).cast("long")).otherwise(F.monotonically_increasing_id())
@@ -251,12 +261,13 @@ def _judged(documents: DataFrame, size: int = 5, percent: int = 80, block_shingl
     number = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
     sketched = sketches(documents, size).withColumn("row", number).checkpoint()
     some = sketched.where("node is not null")
-    nodes = some.groupBy("node").agg(F.coalesce(F.min("doc_id"), F.min("text_hash")).alias("doc_id"), F.first("signature").alias("signature"))
-    bands = some.select("node", F.explode("bands").alias("key"))
-    families = components(candidate_pairs(nodes, bands, percent)).withColumnRenamed("root", "family")
-    wanted = families.join(nodes.select("node", "doc_id"), "node")
-    members = _with_shingles(documents, wanted, size).checkpoint()
-    roots = components(verified_links(members, percent, block_shingles))
+    with freeing_shuffles(documents.sparkSession):
+        nodes = some.groupBy("node").agg(F.coalesce(F.min("doc_id"), F.min("text_hash")).alias("doc_id"),
+                                         F.first("signature").alias("signature")).checkpoint()
+        families = components(candidate_pairs(nodes, band_rows(nodes), percent)).withColumnRenamed("root", "family")
+        wanted = families.join(nodes.select("node", "doc_id"), "node")
+        members = _with_shingles(documents, wanted, size).checkpoint()
+        roots = components(verified_links(members, percent, block_shingles))
     ids = some.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("row").alias("first_row")).join(roots, "node", "left")
     ids = ids.withColumn("root", F.coalesce("root", "node"))
     least = ids.groupBy("root").agg(F.min("first_id").alias("component_id"), F.min("first_row").alias("least_row"))
