@@ -24,11 +24,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.texts import mix, read_documents, text_slices
-from shelfscope.session import ensure_checkpoint_dir
+from shelfscope.session import freeing_shuffles, saved
 
 LENGTH = 50  # bytes of the shortest repeat
 GRAM = 16  # bytes of an anchor
@@ -232,10 +233,27 @@ def _key() -> Column:
                     F.pmod(F.xxhash64("text"), F.lit(TAGS)).alias("tag"))
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
-    """doc_id, tag and ``spans``, the sorted stretches (first, end) of bytes that repeat from smaller documents.
+def _open_pieces(rows: DataFrame) -> DataFrame:
+    """anchor, doc_id, tag, first byte and bytes of every piece of the packed texts (row, key, packed, pieces)."""
 
-    Only texts with a repeat have a row.
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(at, 500) for at in range(0, len(whole), 500)):
+                texts = [zlib.decompress(text.as_py()) for text in batch.column("packed")]
+                text = pc.list_parent_indices(batch.column("pieces"))
+                anchor, first, size = (pc.list_flatten(batch.column("pieces")).field(c) for c in ("anchor", "first", "size"))
+                piece = [texts[i][f:f + n] for i, f, n in zip(text.to_pylist(), first.to_pylist(), size.to_pylist())]
+                doc_id, tag = (batch.column("key").field(c).take(text) for c in ("doc_id", "tag"))
+                yield pa.RecordBatch.from_arrays([anchor, doc_id, tag, first, pa.array(piece, pa.binary())],
+                                                 ["anchor", "doc_id", "tag", "first", "piece"])
+
+    return rows.select("row", "key", "packed", "pieces").mapInArrow(cut, "anchor long, doc_id long, tag long, first long, piece binary")
+
+
+def repeated_spans(documents: DataFrame, packed: DataFrame) -> DataFrame:
+    """key and ``spans``, the sorted stretches (first, end) of bytes that repeat from smaller documents.
+
+    Only texts with a repeat have a row.  ``packed`` has the compressed texts (row, key, packed).
     """
     texts = documents.select(F.inline(F.array(_key())), "text")
     rows = piece_rows(texts, widely_shared(texts))
@@ -243,19 +261,17 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     rows = (rows.withColumns({"least": F.min("doc_id").over(same)})
             .withColumns({"one": F.min("content").over(group), "other": F.max("content").over(group)})
             .where("doc_id > least or one < other")
-            .select("doc_id", F.pmod("place", F.lit(TAGS)).alias("tag"), F.expr(f"place div {TAGS * PIECE}").alias("first"),
+            .select(F.struct("doc_id", F.pmod("place", F.lit(TAGS)).alias("tag")).alias("key"), F.expr(f"place div {TAGS * PIECE}").alias("first"),
                     (F.expr(f"place div {TAGS}") % PIECE + LENGTH).cast("int").alias("size"), F.expr("doc_id > least").alias("settled"),
                     "anchor"))
-    rows = rows.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("first", "size", "settled", "anchor")).alias("pieces")).checkpoint()
-    settled = rows.select("doc_id", "tag", F.explode(F.filter("pieces", lambda p: p["settled"])).alias("p")).select(
-        "doc_id", "tag", "p.first", (F.col("p.first") + F.col("p.size")).alias("end"))
-    unsettled = rows.select("doc_id", "tag", F.filter("pieces", lambda p: ~p["settled"]).alias("pieces")).where("size(pieces) > 0")
-    raw = texts.select("doc_id", "tag", F.encode("text", "UTF-8").alias("raw")).join(unsettled, ["doc_id", "tag"])
-    open_pieces = raw.select("doc_id", "tag", F.inline(F.transform("pieces", lambda p: F.struct(
-        p["anchor"].alias("anchor"), p["first"].alias("first"),
-        F.substring("raw", (p["first"] + 1).cast("int"), p["size"]).alias("piece")))))
-    spans = settled.union(_spans(open_pieces))
-    return spans.groupBy("doc_id", "tag").agg(F.array_sort(F.collect_set(F.struct("first", "end"))).alias("spans"))
+    rows = rows.groupBy("key").agg(F.collect_list(F.struct("first", "size", "settled", "anchor")).alias("pieces"))
+    with freeing_shuffles(documents.sparkSession):
+        rows = saved(rows, "pieces")
+    settled = rows.select("key", F.explode(F.filter("pieces", lambda p: p["settled"])).alias("p")).select(
+        "key.*", "p.first", (F.col("p.first") + F.col("p.size")).alias("end"))
+    unsettled = rows.select("key", F.filter("pieces", lambda p: ~p["settled"]).alias("pieces")).where("size(pieces) > 0")
+    spans = settled.union(_spans(_open_pieces(packed.join(unsettled, "key"))))
+    return spans.groupBy(F.struct("doc_id", "tag").alias("key")).agg(F.array_sort(F.collect_set(F.struct("first", "end"))).alias("spans"))
 
 
 def _cut_out(data: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int, int]:
@@ -290,18 +306,18 @@ def without_repeated_text(documents: DataFrame) -> DataFrame:
     rows share its doc_id.  Documents without a doc_id come after all others and
     keep what only they share.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
     others = [c for c in documents.columns if c not in ("text", "kept", "removed", "runs")]
-    # Texts are compressed on their way to their spans: they are most of what is shuffled.
+    # Texts are compressed on their way to their pieces and spans: they are most of what is shuffled.
+    # Both ways take the same rows, so that Spark can shuffle them once.
     pack = F.arrow_udf(_packed, "binary")
     cut = F.arrow_udf(_cut, "struct<kept: binary, removed: long, runs: long>")
-    spans = repeated_spans(documents).select(F.struct("doc_id", "tag").alias("key"), "spans")
-    rows = documents.select(F.struct(*others).alias("row"), _key().alias("key"), pack("text").alias("packed")).join(spans, "key", "left")
-    return rows.select("row", cut("packed", "spans").alias("cut")).select("row.*", "cut.*")
+    rows = documents.select(F.struct(*others).alias("row"), _key().alias("key"), pack("text").alias("packed"))
+    found = rows.join(repeated_spans(documents, rows), "key", "left")
+    return found.select("row", cut("packed", "spans").alias("cut")).select("row.*", "cut.*")
 
 
 def repeated_text_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes, removed bytes and runs, and a digest of what is left, for every document."""
-    left = without_repeated_text(read_documents(spark, folder))
+    left = without_repeated_text(read_documents(spark, folder).select("doc_id", "text"))
     return left.select("doc_id", (F.octet_length("kept") + F.col("removed")).cast("long").alias("n_bytes"),
                        F.col("removed").alias("n_removed"), F.col("runs").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

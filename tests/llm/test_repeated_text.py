@@ -71,3 +71,17 @@ def test_maximal_repeats_have_all_occurrences():
 @pytest.mark.parametrize("value, zeros", [(1, 7), (255, 7), (256, 6), (2**56 - 1, 1), (2**56, 0), (2**63, 0), (2**55 + 1, 1)])
 def test_common_prefixes_at_byte_borders(value, zeros):
     assert common_prefixes(np.array([[0], [value]], np.uint64), np.array([8, 8]))[1] == zeros
+
+
+def test_texts_are_shuffled_once(spark, capsys):
+    documents = spark.createDataFrame([(i, f"{i} starts what all of these texts have in common, apart from a number {i}") for i in range(9)],
+                                      "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        left = without_repeated_text(documents)
+        assert len(left.collect()) == 9
+        capsys.readouterr()
+        left.explain()
+        assert "ReusedExchange" in capsys.readouterr().out
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
