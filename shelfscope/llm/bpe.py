@@ -49,7 +49,9 @@ class PrefixEncoder:
         added = parsed.get("added_tokens") or []
         if model["type"] != "BPE" or any(t["normalized"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
             raise ValueError("only BPE models whose added tokens are plain strings are supported")
-        tokenizer = Tokenizer.from_str(definition)
+        # Only its normaliser and splitter are used, so it needs no vocabulary, which would keep its memory.
+        tokenizer = Tokenizer.from_str(json.dumps({**parsed, "model": {**model, "vocab": {}, "merges": []},
+                                                   "added_tokens": [], "post_processor": None}))
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.ascii_pieces = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
@@ -222,6 +224,7 @@ def tokenized(documents: DataFrame, definition: str, rows: int = 250) -> DataFra
             for at in range(0, len(batch), rows):
                 part = batch.slice(at, rows)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], _id_lists(encoder, part.columns[-1])], [*kept, "tokens"])
+            batch = part = None  # else its texts stay in memory while the next ones are read
 
     schema = StructType([documents.schema[c] for c in kept]).add("tokens", ArrayType(IntegerType()))
     return documents.select(*kept, "text").mapInArrow(encode, schema)

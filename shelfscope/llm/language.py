@@ -192,7 +192,8 @@ def language_of(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if not samples:
         return nothing
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), parse(text)).otherwise(nothing)
+    once = parse.asNondeterministic()  # else Spark parses each text once more for a filter on the result
+    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), once(text)).otherwise(nothing)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -27,3 +27,12 @@ def test_held_out_texts_get_their_language(spark, data_dir):
     found = _predictions(documents, documents.where(~held_out(F.col("doc_id"))))
     rows = documents.where(held_out(F.col("doc_id")) & F.col("lang").isNotNull() & (F.length("text") > 200)).select("doc_id", "lang").collect()
     assert len(rows) > 200 and sum(found[r.doc_id] == r.lang for r in rows) >= 0.97 * len(rows)
+
+
+def test_a_filter_on_the_language_parses_texts_once(spark, capsys):
+    texts = spark.createDataFrame([("some words",), ("zzz qqq",), (None,)], "text string")
+    found = texts.select("text", language_of(F.col("text"), (("en", "some words of one language"), ("xx", "zzz qqq"))).alias("found"))
+    named = found.where("found.lang <> 'und'").select("text", "found.lang")
+    named.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(named.collect()) == [("some words", "en"), ("zzz qqq", "xx")]
