@@ -117,7 +117,9 @@ def trained(findings: DataFrame, per_label: int = 2000, trees: int = 20) -> Secr
         [(features(r["path"], r["candidate"], r["before"], r["after"], dictionary), float(r["label"])) for r in rows],
         "f array<double>, label double")
     forest = RandomForestClassifier(featuresCol="_features", numTrees=trees, maxDepth=6, seed=1)
-    return SecretModel(forest.fit(table.select(array_to_vector("f").alias("_features"), "label")), dictionary)
+    fitted = forest.fit(table.select(array_to_vector("f").alias("_features"), "label"))
+    # The copy has no training summary, whose session can't be sent to tasks once it has observed a query.
+    return SecretModel(fitted.copy(), dictionary)
 
 
 def secrets(documents: DataFrame, model: SecretModel, path: str = "source") -> DataFrame:
